@@ -59,7 +59,7 @@ def run_controller(
     low: Column,
     idle: Column,
     flood: Column,
-    chunk: str = CHUNK,
+    chunk: str | None = CHUNK,
     action_col: str = "action",
     state_col: str = "scaled_out",
 ) -> DataFrame:
@@ -94,6 +94,9 @@ def run_controller(
             "_is_last": F.lead(F.lit(1)).over(w).isNull(),
         }
     )
+    if chunk is None:
+        res = step.withColumn("_s0", F.lit(0))
+        return _finish(res, action_col, state_col)
     # One row per chunk: the composed function of the whole chunk.
     kw = Window.partitionBy(*keys).orderBy(F.col(chunk))
     summary = step.where(F.col("_is_last")).select(
@@ -110,6 +113,10 @@ def run_controller(
     starts = summary.select(*keys, chunk, F.lag("_after", 1, 0).over(kw).alias("_s0"))
 
     res = step.join(starts, on=[*keys, chunk], how="left")
+    return _finish(res, action_col, state_col)
+
+
+def _finish(res: DataFrame, action_col: str, state_col: str) -> DataFrame:
     s0 = F.col("_s0")
     t_prev = F.col("_t") - F.col("_toggle")
     state_before = ((t_prev + F.coalesce(F.col("_a_prev"), s0)) % 2) == 1

@@ -38,22 +38,32 @@ def _thresholds(df: DataFrame, policy: Policy | None):
 def prepare(
     samples: DataFrame,
     keys: Sequence[str] = KEY,
-    chunk_seconds: int = win.DEFAULT_CHUNK_SECONDS,
+    chunk_seconds: int | None = win.DEFAULT_CHUNK_SECONDS,
     dedupe: bool = True,
     ts_col: str = "ts",
     order: Sequence[str] = ORDER,
-) -> DataFrame:
+) -> tuple[DataFrame, str | None]:
     """Chunk, co-partition and de-duplicate samples for window operators.
 
+    Returns the rows and the chunk column (``None`` when keys are not split).
     After this one exchange every later window, chunk join and aggregate on
     ``key + chunk`` runs without another shuffle of the samples.
     """
-    df = win.add_chunk(samples, ts_col, chunk_seconds)
-    df = win.co_partition(df, keys)
+    chunk = None if chunk_seconds is None else win.CHUNK
+    df = samples if chunk is None else win.add_chunk(samples, ts_col, chunk_seconds)
+    df = win.co_partition(df, keys, chunk)
     if dedupe:
         compare = [c for c in samples.columns if c not in keys]
-        df = win.drop_adjacent_repeats(df, keys, list(order) + [c for c in compare if c not in order], compare)
-    return df
+        df = win.drop_adjacent_repeats(df, keys, list(order) + [c for c in compare if c not in order], compare, chunk)
+    return df, chunk
+
+
+def choose_chunking(samples: DataFrame, keys: Sequence[str] = KEY, chunk_seconds: int | str | None = "auto") -> int | None:
+    """Resolve ``"auto"``: split keys into chunks only when one is too big to
+    sort in one task (see :func:`surgeguard.operators.windows.needs_chunks`)."""
+    if chunk_seconds != "auto":
+        return chunk_seconds
+    return win.DEFAULT_CHUNK_SECONDS if win.needs_chunks(samples, keys) else None
 
 
 def window_votes(
@@ -62,6 +72,7 @@ def window_votes(
     keys: Sequence[str] = KEY,
     order: Sequence[str] = ORDER,
     window: int | None = None,
+    chunk: str | None = win.CHUNK,
 ) -> DataFrame:
     """Counts of high, low, idle and skewed samples over each trailing window,
     and the four votes (count above tolerance)."""
@@ -82,6 +93,7 @@ def window_votes(
         order,
         {"n_high": "_f_high", "n_low": "_f_low", "n_idle": "_f_idle", "n_skewed": "_f_skewed"},
         size,
+        chunk,
     )
     tol = th["tolerance"]
     df = df.withColumns(
@@ -101,13 +113,14 @@ def decide(
     keys: Sequence[str] = KEY,
     order: Sequence[str] = ORDER,
     window: int | None = None,
+    chunk: str | None = win.CHUNK,
 ) -> DataFrame:
     """Replay the controller: votes per trailing window, then the state scan.
 
     Keeps the vote columns (``high_vote`` ... ``flood_vote``) for callers
     that inspect them.
     """
-    votes = window_votes(prepared, policy, keys, order, window)
+    votes = window_votes(prepared, policy, keys, order, window, chunk)
     votes = votes.withColumn("flood_vote", F.col("high_vote") & F.col("skewed_vote"))
     return ctl.run_controller(
         votes,
@@ -117,6 +130,7 @@ def decide(
         low=F.col("low_vote"),
         idle=F.col("idle_vote"),
         flood=F.col("flood_vote"),
+        chunk=chunk,
     )
 
 
@@ -126,9 +140,9 @@ DECISION_COLUMNS = ["run_id", "hostname", "ts", "sequence_number", *COUNT_COLUMN
 def decisions_from_samples(
     serving: DataFrame,
     policy: Policy | None = DEFAULT_POLICY,
-    chunk_seconds: int = win.DEFAULT_CHUNK_SECONDS,
+    chunk_seconds: int | str | None = "auto",
     keys: Sequence[str] = KEY,
 ) -> DataFrame:
     """Serving-interface samples in, one decision per distinct sample out."""
-    prepared = prepare(serving, keys=keys, chunk_seconds=chunk_seconds)
-    return decide(prepared, policy, keys=keys)
+    prepared, chunk = prepare(serving, keys=keys, chunk_seconds=choose_chunking(serving, keys, chunk_seconds))
+    return decide(prepared, policy, keys=keys, chunk=chunk)

@@ -34,17 +34,37 @@ def _cols(names: Sequence[str]) -> list[Column]:
     return [F.col(c) for c in names]
 
 
-def chunk_window(keys: Sequence[str], order: Sequence[str], chunk: str = CHUNK) -> Window:
-    return Window.partitionBy(*keys, chunk).orderBy(*_cols(order))
+def _part(keys: Sequence[str], chunk: str | None) -> list[str]:
+    return [*keys] if chunk is None else [*keys, chunk]
 
 
-def co_partition(df: DataFrame, keys: Sequence[str], chunk: str = CHUNK) -> DataFrame:
+def chunk_window(keys: Sequence[str], order: Sequence[str], chunk: str | None = CHUNK) -> Window:
+    """Window per ``key + chunk``; with ``chunk=None`` a key is one piece."""
+    return Window.partitionBy(*_part(keys, chunk)).orderBy(*_cols(order))
+
+
+def co_partition(df: DataFrame, keys: Sequence[str], chunk: str | None = CHUNK) -> DataFrame:
     """Hash-partition rows by ``key + chunk`` so later windows, de-duplication
     and chunk joins all reuse this one exchange."""
-    return df.repartition(*_cols(list(keys) + [chunk]))
+    return df.repartition(*_cols(_part(keys, chunk)))
+
+
+# Largest number of rows of one key that a single task sorts and scans; keys
+# beyond it are split into time chunks.
+MAX_ROWS_PER_KEY = 4_000_000
+
+
+def needs_chunks(df: DataFrame, keys: Sequence[str], max_rows_per_key: int = MAX_ROWS_PER_KEY) -> bool:
+    """Whether some key holds more rows than one task should sort.
+
+    A grouped count with map-side combining over the key columns only: one
+    small job that reads two columns and shuffles one row per key and task.
+    """
+    biggest = df.groupBy(*keys).count().agg(F.max("count").alias("m")).first()
+    return biggest is not None and biggest["m"] is not None and biggest["m"] > max_rows_per_key
 
 
-def drop_adjacent_repeats(df: DataFrame, keys: Sequence[str], order: Sequence[str], compare: Sequence[str], chunk: str = CHUNK) -> DataFrame:
+def drop_adjacent_repeats(df: DataFrame, keys: Sequence[str], order: Sequence[str], compare: Sequence[str], chunk: str | None = CHUNK) -> DataFrame:
     """Keep one row of each group of exact repeats.
 
     Repeats share every column, hence their chunk and sort position, so after
@@ -69,7 +89,7 @@ def trailing_counts(
     order: Sequence[str],
     flags: dict[str, str],
     window: int,
-    chunk: str = CHUNK,
+    chunk: str | None = CHUNK,
     count_name: str = "n_samples",
 ) -> DataFrame:
     """Count flagged rows over each row's trailing window of ``window`` rows.
@@ -92,7 +112,7 @@ def trailing_counts(
     out = out.withColumn(count_name, F.count(F.lit(1)).over(frame).cast("int"))
     for name, flag in flags.items():
         out = out.withColumn(name, F.sum(F.col(flag)).over(frame).cast("int"))
-    if window == 1:
+    if window == 1 or chunk is None:
         return out.drop("_pos")
     # A row is among the last window-1 rows of its chunk when fewer than
     # window-1 rows follow it.
@@ -137,7 +157,7 @@ def _chunk_edges(step: DataFrame, keys: Sequence[str], order: Sequence[str], chu
     return step.where(edge)
 
 
-def running_last(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, out: str, chunk: str = CHUNK, inclusive: bool = True) -> DataFrame:
+def running_last(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, out: str, chunk: str | None = CHUNK, inclusive: bool = True) -> DataFrame:
     """The last non-null ``value`` at or before (``inclusive``) or strictly
     before each row of its key, across chunks.
 
@@ -150,6 +170,8 @@ def running_last(df: DataFrame, keys: Sequence[str], order: Sequence[str], value
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     step = df.withColumn("_v", value)
     step = step.withColumn("_in_chunk", F.last(F.col("_v"), ignorenulls=True).over(frame))
+    if chunk is None:
+        return step.withColumnRenamed("_in_chunk", out).drop("_v")
     step = step.withColumn("_chunk_last", F.last(F.col("_v"), ignorenulls=True).over(whole))
     per_chunk = _chunk_edges(step, keys, order, chunk, last=True).select(*keys, chunk, "_chunk_last")
     kw = Window.partitionBy(*keys).orderBy(F.col(chunk))
@@ -160,7 +182,7 @@ def running_last(df: DataFrame, keys: Sequence[str], order: Sequence[str], value
     return res.withColumn(out, F.coalesce(F.col("_in_chunk"), F.col("_carry"))).drop("_v", "_in_chunk", "_chunk_last", "_carry")
 
 
-def neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Sequence[str], prefix: str, direction: int = -1, chunk: str = CHUNK) -> DataFrame:
+def neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Sequence[str], prefix: str, direction: int = -1, chunk: str | None = CHUNK) -> DataFrame:
     """Attach the previous (``direction=-1``) or next (``+1``) row's ``cols``
     within the key, across chunks, as ``prefix + col`` (null at the ends)."""
     if direction not in (-1, 1):
@@ -169,6 +191,8 @@ def neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Se
     fn = F.lag if direction == -1 else F.lead
     step = df.withColumn("_nb_in_chunk", fn(F.lit(True)).over(w))
     step = step.withColumns({prefix + c: fn(F.col(c)).over(w) for c in cols})
+    if chunk is None:
+        return step.drop("_nb_in_chunk")
     # The previous chunk's last row, or the next chunk's first row.
     edges = _chunk_edges(step, keys, order, chunk, last=(direction == -1)).select(*keys, chunk, *[F.col(c).alias("_e_" + c) for c in cols])
     kw = Window.partitionBy(*keys).orderBy(F.col(chunk))
