@@ -200,3 +200,43 @@ def neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Se
     res = step.join(edges, on=[*keys, chunk], how="left")
     res = res.withColumns({prefix + c: F.when(F.col("_nb_in_chunk").isNull(), F.col("_o_" + c)).otherwise(F.col(prefix + c)) for c in cols})
     return res.drop("_nb_in_chunk", *["_o_" + c for c in cols])
+
+
+def trailing_members(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    cols: Sequence[str],
+    window: int,
+    out: str = "members",
+    chunk: str | None = CHUNK,
+) -> DataFrame:
+    """Each row's trailing window as an array of ``struct(cols)``, oldest
+    first and the row itself last; at most ``window`` elements.
+
+    Like :func:`trailing_counts`, rows near the start of a chunk take the
+    missing members from the tails of earlier chunks.
+    """
+    if window < 1:
+        raise ValueError("window must be at least 1")
+    w = chunk_window(keys, order, chunk)
+    member = F.struct(*_cols(cols))
+    res = df.withColumn(out, F.collect_list(member).over(w.rowsBetween(-(window - 1), 0)))
+    if window == 1 or chunk is None:
+        return res
+    res = res.withColumn("_pos", F.row_number().over(w))
+    res = res.withColumn("_is_tail", F.count(F.lit(1)).over(w.rowsBetween(1, window - 1)) < window - 1)
+    tails = res.where(F.col("_is_tail")).select(*keys, chunk, *order, member.alias("_m"))
+    kw = Window.partitionBy(*keys).orderBy(*_cols(order))
+    carry = (
+        tails.withColumn("_carry", F.collect_list(F.col("_m")).over(kw.rowsBetween(-(window - 1), -1)))
+        .withColumn("_prev_chunk", F.lag(F.col(chunk)).over(kw))
+        .where(F.col("_prev_chunk").isNull() | (F.col("_prev_chunk") != F.col(chunk)))
+        .select(*keys, chunk, "_carry")
+    )
+    res = res.join(carry, on=[*keys, chunk], how="left")
+    need = F.lit(window) - F.col("_pos")
+    carried = F.coalesce(F.col("_carry"), F.slice(F.col(out), 1, 0))
+    borrowed = F.slice(carried, F.greatest(F.size(carried) - need + 1, F.lit(1)), F.greatest(need, F.lit(1)))
+    res = res.withColumn(out, F.when(F.col("_pos") < window, F.concat(borrowed, F.col(out))).otherwise(F.col(out)))
+    return res.drop("_pos", "_is_tail", "_carry")
