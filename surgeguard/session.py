@@ -51,3 +51,34 @@ def shared_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared folder for one job's output."""
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers.
+
+    Operators that run Python on executors (stateful streaming steps, pandas
+    functions) need the package there.  Deployments usually ship it with
+    ``--py-files``; for an interactive session this zips the installed package
+    once and adds it with ``addPyFile``, which distributes it to every
+    executor.  The zip is a build artifact of the driver, not data.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="surgeguard-pyfiles-"), "surgeguard.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, names in os.walk(root):
+            for n in names:
+                if n.endswith(".py") or n.endswith(".sql"):
+                    full = os.path.join(folder, n)
+                    z.write(full, os.path.join("surgeguard", os.path.relpath(full, root)))
+    sc.addPyFile(target)
+    _SHIPPED.add(app)
