@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from surgeguard.functions import flags as fl
+from surgeguard.operators import actions as act
 from surgeguard.operators import controller as ctl
 from surgeguard.operators import decisions as dec
 from surgeguard.operators import select as sel
@@ -222,6 +223,19 @@ def policy_grid_replay(spark: SparkSession, data_dir: str, grid: Sequence[tuple[
     )
 
 
+def action_sink(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Scheduler commands for every replayed decision other than ``none``,
+    appended once to the commands table at ``path`` (re-running adds
+    nothing); returns the commands."""
+    from surgeguard.session import work_dir
+    from surgeguard.sinks.files import append_once
+
+    commands = act.to_commands(scaling_decisions(spark, data_dir), read_table(spark, data_dir, "runs"))
+    path = path or work_dir(spark, "actions")
+    append_once(commands, path, ["run_id", "hostname", "sequence_number"])
+    return spark.read.parquet(path)
+
+
 # --- analyses of the decisions -------------------------------------------------------
 
 

@@ -8,6 +8,7 @@ written data read back, so a caller sees exactly what landed.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,11 +31,14 @@ EXPORT_DIR_CONF = "surgeguard.export.dir"
 PRIMARY_HOST = "node-00001"
 
 
-def export_dir(spark: SparkSession) -> str:
-    """The session's export folder: ``surgeguard.export.dir`` when set,
-    otherwise ``exports`` under the shared checkpoint folder."""
+def export_dir(spark: SparkSession, purpose: str) -> str:
+    """A new folder for one export: under ``surgeguard.export.dir`` when the
+    session sets it, otherwise under the shared checkpoint folder.  Callers
+    that keep a folder across runs (to append or replace) pass it explicitly.
+    """
     configured = spark.conf.get(EXPORT_DIR_CONF, None)
-    return configured.rstrip("/") if configured else f"{shared_dir(spark)}/exports"
+    base = configured.rstrip("/") if configured else f"{shared_dir(spark)}/exports"
+    return f"{base}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def _now() -> datetime:
@@ -142,7 +146,7 @@ def csv_export(
     """
     net = read_table(spark, data_dir, "net_samples")
     rows = sel.filter_tags(net, hostname=hostname)
-    path = files.write_single_csv(rows, directory or f"{export_dir(spark)}/csv", name or f"network-{hostname}", run_time or _now())
+    path = files.write_single_csv(rows, directory or export_dir(spark, "csv"), name or f"network-{hostname}", run_time or _now())
     return _as_text(rows, spark, path)
 
 
@@ -157,7 +161,7 @@ def dns_stats_export(
     """Export one host's DNS-server container stats as ``<T>-<name>.csv``."""
     stats = read_table(spark, data_dir, "container_stats")
     rows = sel.dns_containers(stats, hostname)
-    path = files.write_single_csv(rows, directory or f"{export_dir(spark)}/csv", name or f"dns-{hostname}", run_time or _now())
+    path = files.write_single_csv(rows, directory or export_dir(spark, "csv"), name or f"dns-{hostname}", run_time or _now())
     return _as_text(rows, spark, path)
 
 
@@ -166,7 +170,7 @@ def run_export(spark: SparkSession, data_dir: str, directory: str | None = None)
     ``<directory>/<run_id>/<T>-network-<host>.csv`` and ``<T>-dns-<host>.csv``,
     ``T`` being the run start.  One pass per table covers all runs and hosts.
     Returns one row per file with its number of data lines."""
-    directory = (directory or f"{export_dir(spark)}/runs").rstrip("/")
+    directory = (directory or export_dir(spark, "runs")).rstrip("/")
     runs = read_table(spark, data_dir, "runs").select("run_id", file_stamp(F.col("started_at")).alias("_stamp"))
     net = read_table(spark, data_dir, "net_samples").join(runs, "run_id")
     net = net.withColumn("_result", F.concat_ws("-", "_stamp", F.lit("network"), "hostname"))
@@ -222,7 +226,7 @@ def response_export(spark: SparkSession, data_dir: str, directory: str | None =
     """Write every series of every usable answer as
     ``<fetched_at yyyyMMddHHmm>-<response_id>-<series_index>.csv`` and report
     each answer's status, series and point counts and first header."""
-    directory = (directory or f"{export_dir(spark)}/responses").rstrip("/")
+    directory = (directory or export_dir(spark, "responses")).rstrip("/")
     resp = rsp.with_status(read_table(spark, data_dir, "series_responses"))
     ok = F.col("status") == rsp.OK
     report = resp.select(
@@ -293,7 +297,7 @@ def clean_net_samples(net: DataFrame) -> tuple[DataFrame, DataFrame]:
 def net_samples_ingest(spark: SparkSession, data_dir: str, directory: str | None = None) -> DataFrame:
     """Land network samples: declared schema, repeats removed, rows without an
     interface quarantined.  Returns the clean table as written."""
-    directory = (directory or f"{export_dir(spark)}/landed").rstrip("/")
+    directory = (directory or export_dir(spark, "landed")).rstrip("/")
     clean, quarantine = clean_net_samples(read_table(spark, data_dir, "net_samples"))
     clean.write.mode("overwrite").parquet(f"{directory}/net_samples")
     quarantine.write.mode("overwrite").parquet(f"{directory}/net_samples_quarantine")
@@ -302,7 +306,7 @@ def net_samples_ingest(spark: SparkSession, data_dir: str, directory: str | None
 
 def container_stats_ingest(spark: SparkSession, data_dir: str, directory: str | None = None) -> DataFrame:
     """Land container stats: declared schema and exact repeats removed."""
-    directory = (directory or f"{export_dir(spark)}/landed").rstrip("/")
+    directory = (directory or export_dir(spark, "landed")).rstrip("/")
     read_table(spark, data_dir, "container_stats").distinct().write.mode("overwrite").parquet(f"{directory}/container_stats")
     return spark.read.schema(schemas.CONTAINER_STATS).parquet(f"{directory}/container_stats")
 
@@ -313,7 +317,7 @@ def label_log_write(spark: SparkSession, data_dir: str, directory: str | None =
     append lines after them."""
     from surgeguard.plans.labels import label_log_lines
 
-    directory = (directory or f"{export_dir(spark)}/labels").rstrip("/")
+    directory = (directory or export_dir(spark, "labels")).rstrip("/")
     lines = label_log_lines(spark, data_dir)
     fs = files._FS(spark, directory)
     if fs.exists(directory) and _has_logs(fs, directory):
@@ -330,7 +334,7 @@ def _has_logs(fs, directory: str) -> bool:
 
 def _read_logs(spark: SparkSession, directory: str) -> DataFrame:
     """Existing label logs of a folder as ``(file_name, line_no, line)``."""
-    raw = spark.read.option("wholetext", "true").text(f"{directory}/*-logfile.csv")
+    raw = spark.read.text(f"{directory}/*-logfile.csv", wholetext=True)
     raw = raw.withColumn("file_name", F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1))
     lines = raw.select("file_name", F.posexplode(F.split(F.regexp_replace("value", r"\n$", ""), "\n")).alias("_i", "line"))
     return lines.select("file_name", (F.col("_i") + 1).cast("int").alias("line_no"), "line")
