@@ -62,13 +62,16 @@ def run_controller(
     chunk: str | None = CHUNK,
     action_col: str = "action",
     state_col: str = "scaled_out",
+    initial: Column | None = None,
 ) -> DataFrame:
     """Add the action and the state after each row, per key in ``order``.
 
     The vote columns must be non-null booleans.  ``df`` carries a ``chunk``
     column; rows are expected partitioned by ``key + chunk``.  The state starts
-    false for every key.
+    false for every key, or at ``initial`` (a boolean column, constant within
+    a key, null meaning false) when a key resumes.
     """
+    init = F.lit(0) if initial is None else F.coalesce(initial.cast("int"), F.lit(0))
     sets = high & ~flood & ~idle
     resets = low & ~flood
     w = chunk_window(keys, order, chunk)
@@ -81,6 +84,7 @@ def run_controller(
             "_lv": low,
             "_iv": idle,
             "_fv": flood,
+            "_init": init,
             "_toggle": F.when(sets & resets, 1).otherwise(0),
             "_assign": F.when(sets & ~resets, 1).when(resets & ~sets, 0),
         }
@@ -95,13 +99,14 @@ def run_controller(
         }
     )
     if chunk is None:
-        res = step.withColumn("_s0", F.lit(0))
+        res = step.withColumn("_s0", F.col("_init"))
         return _finish(res, action_col, state_col)
     # One row per chunk: the composed function of the whole chunk.
     kw = Window.partitionBy(*keys).orderBy(F.col(chunk))
     summary = step.where(F.col("_is_last")).select(
         *keys,
         chunk,
+        "_init",
         F.when(F.col("_a").isNull(), F.col("_t")).otherwise(F.lit(0)).alias("_ct"),
         F.when(F.col("_a").isNotNull(), (F.col("_a") + F.col("_t")) % 2).alias("_cv"),
     )
@@ -109,8 +114,8 @@ def run_controller(
     summary = summary.withColumn(
         "_A", F.last(F.when(F.col("_cv").isNotNull(), F.col("_cv") + F.col("_T")), ignorenulls=True).over(kw.rowsBetween(Window.unboundedPreceding, 0))
     )
-    summary = summary.withColumn("_after", ((F.col("_T") + F.coalesce(F.col("_A"), F.lit(0))) % 2).cast("int"))
-    starts = summary.select(*keys, chunk, F.lag("_after", 1, 0).over(kw).alias("_s0"))
+    summary = summary.withColumn("_after", ((F.col("_T") + F.coalesce(F.col("_A"), F.col("_init"))) % 2).cast("int"))
+    starts = summary.select(*keys, chunk, F.coalesce(F.lag("_after").over(kw), F.col("_init")).alias("_s0"))
 
     res = step.join(starts, on=[*keys, chunk], how="left")
     return _finish(res, action_col, state_col)
@@ -127,7 +132,7 @@ def _finish(res: DataFrame, action_col: str, state_col: str) -> DataFrame:
             state_col: state_after,
         }
     )
-    return res.drop("_hv", "_lv", "_iv", "_fv", "_toggle", "_assign", "_t", "_a_val", "_a", "_a_prev", "_is_last", "_s0")
+    return res.drop("_init", "_hv", "_lv", "_iv", "_fv", "_toggle", "_assign", "_t", "_a_val", "_a", "_a_prev", "_is_last", "_s0")
 
 
 def controller_loop(votes: list[tuple[bool, bool, bool, bool]], scaled_out: bool = False) -> list[tuple[str, bool]]:

@@ -240,3 +240,18 @@ def trailing_members(
     borrowed = F.slice(carried, F.greatest(F.size(carried) - need + 1, F.lit(1)), F.greatest(need, F.lit(1)))
     res = res.withColumn(out, F.when(F.col("_pos") < window, F.concat(borrowed, F.col(out))).otherwise(F.col(out)))
     return res.drop("_pos", "_is_tail", "_carry")
+
+
+def row_position(df: DataFrame, keys: Sequence[str], order: Sequence[str], out: str = "position", chunk: str | None = CHUNK) -> DataFrame:
+    """1-based position of each row within its key by ``order``, across
+    chunks: the row number inside the chunk plus the sizes of the key's
+    earlier chunks (a prefix sum over one row per chunk)."""
+    w = chunk_window(keys, order, chunk)
+    res = df.withColumn(out, F.row_number().over(w).cast("long"))
+    if chunk is None:
+        return res
+    sizes = res.groupBy(*keys, chunk).agg(F.count(F.lit(1)).alias("_size"))
+    kw = Window.partitionBy(*keys).orderBy(F.col(chunk)).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*keys, chunk, F.coalesce(F.sum("_size").over(kw), F.lit(0)).alias("_offset"))
+    res = res.join(offsets, on=[*keys, chunk], how="left")
+    return res.withColumn(out, F.col(out) + F.col("_offset")).drop("_offset")

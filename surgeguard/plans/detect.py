@@ -385,3 +385,46 @@ def server_load_share(spark: SparkSession, data_dir: str) -> DataFrame:
         si.alias("standby_in"),
         F.when(pi + si != 0, si.cast("double") / (pi + si).cast("double")).alias("standby_share"),
     )
+
+
+# --- a custom policy on another metric ------------------------------------------------
+
+# CPU cores used by a DNS-server container: above BUSY_CPU the server is
+# loaded, below CALM_CPU it is lightly used, below IDLE_CPU it is idle; a
+# container receiving more than FLOOD_RX_TX times the bytes it sends looks
+# flooded.
+BUSY_CPU = 0.75
+CALM_CPU = 0.25
+IDLE_CPU = 0.05
+FLOOD_RX_TX = 4.0
+
+
+def dns_cpu_policy(window: int = DEFAULT_POLICY.window, tolerance: int = DEFAULT_POLICY.tolerance):
+    """A custom policy over container stats: CPU load for scaling, the
+    received/sent byte ratio for floods."""
+    from surgeguard.operators.custom import CustomPolicy
+
+    cpu, rx, tx = F.col("cpu_usage"), F.col("rx_bytes"), F.col("tx_bytes")
+    flags = {
+        "n_busy": cpu > BUSY_CPU,
+        "n_calm": cpu < CALM_CPU,
+        "n_idle": cpu < IDLE_CPU,
+        "n_flooded": F.when(tx == 0, rx > 0).otherwise(rx.cast("double") / tx.cast("double") > FLOOD_RX_TX),
+    }
+
+    def votes(c):
+        busy = c["n_busy"] > tolerance
+        return busy, c["n_calm"] > tolerance, c["n_idle"] > tolerance, busy & (c["n_flooded"] > tolerance)
+
+    return CustomPolicy(flags=flags, votes=votes, window=window)
+
+
+def custom_policy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The controller on DNS-server containers with the CPU policy of
+    :func:`dns_cpu_policy`, one decision per container sample."""
+    from surgeguard.operators.custom import replay
+
+    stats = sel.dns_containers(read_table(spark, data_dir, "container_stats"))
+    keys = ["run_id", "hostname", "container_name"]
+    out = replay(stats, keys, dns_cpu_policy())
+    return out.select(*keys, "ts", "sequence_number", "cpu_usage", "rx_bytes", "tx_bytes", "n_samples", "n_busy", "n_calm", "n_idle", "n_flooded", "action", "scaled_out")
