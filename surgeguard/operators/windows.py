@@ -54,14 +54,15 @@ def co_partition(df: DataFrame, keys: Sequence[str], chunk: str | None = CHUNK)
 MAX_ROWS_PER_KEY = 4_000_000
 
 
-def needs_chunks(df: DataFrame, keys: Sequence[str], max_rows_per_key: int = MAX_ROWS_PER_KEY) -> bool:
+def needs_chunks(df: DataFrame, keys: Sequence[str], max_rows_per_key: int | None = None) -> bool:
     """Whether some key holds more rows than one task should sort.
 
     A grouped count with map-side combining over the key columns only: one
     small job that reads two columns and shuffles one row per key and task.
     """
+    limit = MAX_ROWS_PER_KEY if max_rows_per_key is None else max_rows_per_key
     biggest = df.groupBy(*keys).count().agg(F.max("count").alias("m")).first()
-    return biggest is not None and biggest["m"] is not None and biggest["m"] > max_rows_per_key
+    return biggest is not None and biggest["m"] is not None and biggest["m"] > limit
 
 
 def drop_adjacent_repeats(df: DataFrame, keys: Sequence[str], order: Sequence[str], compare: Sequence[str], chunk: str | None = CHUNK) -> DataFrame:

@@ -321,7 +321,8 @@ def label_log_write(spark: SparkSession, data_dir: str, directory: str | None =
     lines = label_log_lines(spark, data_dir)
     fs = files._FS(spark, directory)
     if fs.exists(directory) and _has_logs(fs, directory):
-        old = _read_logs(spark, directory)
+        # Keep the lines already written; only later line numbers are added.
+        old = _read_logs(spark, directory).join(lines.select("file_name", "run_id").distinct(), "file_name")
         lines = old.unionByName(lines.join(old.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti"))
     files.write_grouped_text(lines, directory, ["file_name"], "line", ["line_no"], lambda v: f"{directory}/{v['_g0']}")
     return _read_logs(spark, directory).join(lines.select("file_name", "run_id").distinct(), "file_name").select("run_id", "file_name", "line_no", "line")
