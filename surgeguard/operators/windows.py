@@ -155,7 +155,7 @@ def _chunk_edges(step: DataFrame, keys: Sequence[str], order: Sequence[str], chu
     window output instead of an aggregate."""
     w = chunk_window(keys, order, chunk)
     edge = (F.lead if last else F.lag)(F.lit(1)).over(w).isNull()
-    return step.where(edge)
+    return step.withColumn("_edge", edge).where(F.col("_edge")).drop("_edge")
 
 
 def running_last(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, out: str, chunk: str | None = CHUNK, inclusive: bool = True) -> DataFrame:
