@@ -23,6 +23,16 @@ from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_SECONDS = 3600
 
+# Right-side tables up to this many rows are broadcast: at a few hundred
+# bytes per row they stay well within an executor's broadcast budget.
+MAX_BROADCAST_ROWS = 500_000
+
+
+def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint when a count proves it small, else as is
+    (the planner then shuffles both sides of the join)."""
+    return F.broadcast(df) if df.count() <= max_rows else df
+
 
 def _bucket(us: Column, bucket_us: int) -> Column:
     return F.floor(us / F.lit(bucket_us)).cast("long")
@@ -37,10 +47,14 @@ def asof_join(
     right_order: Sequence[str],
     right_cols: Sequence[str],
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    broadcast: bool | None = None,
 ) -> DataFrame:
     """Left rows with ``right_cols`` of the latest right row of the same ``by``
     group whose ``right_time <= left_time``; ties in time go to the last row
     by ``right_order``.  Null when there is none.
+
+    ``broadcast`` says whether the interval tables are small enough to send
+    to every task; ``None`` counts them to decide.
     """
     bucket_us = bucket_seconds * 1_000_000
     rw = Window.partitionBy(*by).orderBy(F.col("_from"), *[F.col(c) for c in right_order])
@@ -63,6 +77,10 @@ def asof_join(
         payload.alias("_o_lbl"),
     )
 
+    if broadcast is None:
+        bounded, opened = small_side(bounded), small_side(opened)
+    elif broadcast:
+        bounded, opened = F.broadcast(bounded), F.broadcast(opened)
     lt = left.withColumn("_lt_us", F.unix_micros(left_time))
     lt = lt.withColumn("_lt_bucket", _bucket(F.col("_lt_us"), bucket_us))
     cond = [lt[c] == bounded["_b_" + c] for c in by]
@@ -74,3 +92,15 @@ def asof_join(
     drop = ["_lt_us", "_lt_bucket", "_b_bucket", "_b_from", "_b_to", "_b_lbl", "_o_from", "_o_lbl", *["_b_" + c for c in by], *["_o_" + c for c in by]]
     j = j.drop(*drop)
     return j.select(*[F.col(c) for c in left.columns], *[F.col("_lbl")[c].alias(c) for c in right_cols])
+
+
+def interval_rows_bound(right: DataFrame, right_time: str, by: Sequence[str], bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> int:
+    """An upper bound on the rows of the bucketed interval table built from
+    ``right``: each change spans at most the buckets of its group's whole
+    time range.  One aggregate over the (small) right side."""
+    span = right.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("n"),
+        (F.floor(F.unix_micros(F.max(right_time)) / F.lit(bucket_seconds * 1_000_000)) - F.floor(F.unix_micros(F.min(right_time)) / F.lit(bucket_seconds * 1_000_000)) + 1).alias("b"),
+    )
+    r = span.agg(F.sum(F.col("n") * F.col("b")).alias("rows")).first()
+    return int(r["rows"] or 0)

@@ -18,8 +18,12 @@ KILL = "kill"
 
 
 def commands(task_log: DataFrame) -> DataFrame:
-    """One row per ``(run_id, seq)``: a command logged twice counts once."""
-    return task_log.dropDuplicates(["run_id", "seq"])
+    """One row per ``(run_id, seq)``: a command logged twice counts once.
+
+    Commands are hash-partitioned by run once; the de-duplication, the
+    per-run windows, aggregates and joins below all reuse that partitioning.
+    """
+    return task_log.repartition("run_id").dropDuplicates(["run_id", "seq"])
 
 
 def kill_matches(cmds: DataFrame) -> DataFrame:

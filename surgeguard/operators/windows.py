@@ -61,8 +61,16 @@ def needs_chunks(df: DataFrame, keys: Sequence[str], max_rows_per_key: int | Non
     small job that reads two columns and shuffles one row per key and task.
     """
     limit = MAX_ROWS_PER_KEY if max_rows_per_key is None else max_rows_per_key
-    biggest = df.groupBy(*keys).count().agg(F.max("count").alias("m")).first()
-    return biggest is not None and biggest["m"] is not None and biggest["m"] > limit
+    # Both plans give the same rows, so a decision may be reused for the same
+    # input plan within a session; it only affects speed.
+    memo_key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), tuple(keys), limit)
+    if memo_key not in _KEY_SIZE_MEMO:
+        biggest = df.groupBy(*keys).count().agg(F.max("count").alias("m")).first()
+        _KEY_SIZE_MEMO[memo_key] = biggest is not None and biggest["m"] is not None and biggest["m"] > limit
+    return _KEY_SIZE_MEMO[memo_key]
+
+
+_KEY_SIZE_MEMO: dict = {}
 
 
 def drop_adjacent_repeats(df: DataFrame, keys: Sequence[str], order: Sequence[str], compare: Sequence[str], chunk: str | None = CHUNK) -> DataFrame:

@@ -42,6 +42,23 @@ def attack_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return lb.attack_episodes(attack_flags(spark, data_dir))
 
 
+def truth_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The state after every command: ``(run_id, ts, label_seq, users,
+    flags)``, ``flags`` mapping each tracked host of the run to 0 or 1.
+
+    One row per command, tiny next to the samples: it is written once to the
+    shared checkpoint folder, which cuts its many small stages out of every
+    plan that joins it and lets its size be checked cheaply.
+    """
+    from surgeguard.session import shared_dir
+
+    shared_dir(spark)
+    users, flags = lb.label_states(_cmds(spark, data_dir), read_table(spark, data_dir, "runs"))
+    per_cmd = flags.groupBy("run_id", "seq").agg(F.map_from_entries(F.collect_list(F.struct("hostname", "ddos"))).alias("flags"))
+    truth = users.join(per_cmd, ["run_id", "seq"], "left")
+    return truth.select("run_id", "ts", F.col("seq").alias("label_seq"), "users", "flags").checkpoint(eager=True)
+
+
 def with_truth(spark: SparkSession, data_dir: str, rows: DataFrame, time_col: str = "ts") -> DataFrame:
     """Add ``label_seq``, ``users`` and ``ddos`` in force at each row's time.
 
@@ -50,13 +67,11 @@ def with_truth(spark: SparkSession, data_dir: str, rows: DataFrame, time_col: st
     equal times); all three are null before the first command, and ``ddos``
     is 0 for a host the run has no flag for.
     """
-    users, flags = lb.label_states(_cmds(spark, data_dir), read_table(spark, data_dir, "runs"))
-    users = users.select("run_id", "ts", F.col("seq").alias("label_seq"), F.col("users").alias("_users"))
-    j = asof.asof_join(rows, users, ["run_id"], F.col(time_col), "ts", ["label_seq"], ["label_seq", "_users"])
-    f = flags.select(F.col("run_id").alias("_f_run"), F.col("seq").alias("_f_seq"), F.col("hostname").alias("_f_host"), F.col("ddos").alias("_f_ddos"))
-    j = j.join(f, on=[j["run_id"] == f["_f_run"], j["label_seq"] == f["_f_seq"], j["hostname"] == f["_f_host"]], how="left")
-    ddos = F.when(F.col("label_seq").isNotNull(), F.coalesce(F.col("_f_ddos"), F.lit(0))).cast("int")
-    return j.withColumns({"users": F.col("_users").cast("long"), "ddos": ddos}).drop("_users", "_f_run", "_f_seq", "_f_host", "_f_ddos")
+    truth = truth_table(spark, data_dir).select("run_id", "ts", "label_seq", F.col("users").alias("_users"), F.col("flags").alias("_flags"))
+    small = asof.interval_rows_bound(truth, "ts", ["run_id"]) <= asof.MAX_BROADCAST_ROWS
+    j = asof.asof_join(rows, truth, ["run_id"], F.col(time_col), "ts", ["label_seq"], ["label_seq", "_users", "_flags"], broadcast=small)
+    ddos = F.when(F.col("label_seq").isNotNull(), F.coalesce(F.try_element_at(F.col("_flags"), F.col("hostname")), F.lit(0))).cast("int")
+    return j.withColumns({"users": F.col("_users").cast("long"), "ddos": ddos}).drop("_users", "_flags")
 
 
 def label_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

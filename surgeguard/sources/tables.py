@@ -58,3 +58,14 @@ def series_scan(spark: SparkSession, data_dir: str, series: str) -> DataFrame:
     if series not in SERIES_TABLES:
         raise MissingSourceError(f"unknown series {series!r}")
     return read_table(spark, data_dir, SERIES_TABLES[series])
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster when a scan yields fewer partitions than
+    there are cores (a small file with one row group of large values), so
+    heavy per-row work such as JSON parsing runs in parallel.  Large inputs
+    already scan in many partitions and are left alone."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
