@@ -21,7 +21,6 @@ from surgeguard.policy import DEFAULT_POLICY, Policy
 
 KEY = ("run_id", "hostname")
 ORDER = ("ts", "sequence_number")
-SAMPLE_VALUES = ("network_in_bytes", "network_out_bytes")
 COUNT_COLUMNS = ("n_samples", "n_high", "n_low", "n_idle", "n_skewed")
 THRESHOLD_COLUMNS = ("low_in", "high_in", "baseline", "ratio_inout", "tolerance")
 

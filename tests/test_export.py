@@ -147,14 +147,14 @@ def test_response_export_files(spark):
             body = list(csv.reader(f))
         rid = int(os.path.basename(path).split("-")[1])
         if os.path.basename(path).endswith("-0.csv"):
-            assert ",".join(body[0]) == rep[rid]["header"] or rep[rid]["header"] is not None
+            assert ",".join(body[0]) == rep[rid]["header"]
 
 
 def test_label_log_parse_quarantines_bad_lines(spark):
     # Label-log lines made up for the test, dirty on purpose.
     lines = ["100,30,0\r", " 160 , 130 , 1 ", "", "200,230,1,0", "200,230", "x,1,0", "300,5,2", "400,0,0,1"]
-    df = spark.createDataFrame([(1, i + 1, t) for i, t in enumerate(lines)], schemas.LABEL_LINES.fieldNames() and "run_id long, line_no int, line string")
-    good, bad = label_log.parse(df.withColumn("file_name", F.lit("f")))
+    df = spark.createDataFrame([(1, "f", i + 1, t) for i, t in enumerate(lines)], schemas.LABEL_LINES)
+    good, bad = label_log.parse(df)
     g = sorted((r["line_no"], r["epoch_s"], r["users"], r["ddos_a"], r["ddos_b"]) for r in good.collect())
     assert g == [(1, 100, 30, 0, None), (2, 160, 130, 1, None), (4, 200, 230, 1, 0), (8, 400, 0, 0, 1)]
     assert sorted(r["line_no"] for r in bad.collect()) == [5, 6, 7]

@@ -17,7 +17,7 @@ from surgeguard.streaming import feeds
 from surgeguard.streaming.runner import SinkPaths, drain
 
 
-def _landing(spark, table: str, parts):
+def _landing(table: str):
     """A fresh landing folder for ``table`` (a folder of parts), and a
     function that lands one more DataFrame as a new part."""
     base = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
@@ -45,7 +45,7 @@ def test_live_decisions_equal_batch_across_restart(spark, dataset):
     net = read_table(spark, src, "net_samples")
     # Split in time so every key's samples arrive in order across the two parts.
     cut = net.agg(F.expr("percentile_approx(unix_micros(ts), 0.6)")).first()[0]
-    base, land = _landing(spark, "net_samples", 2)
+    base, land = _landing("net_samples")
     for t in ("runs",):
         read_table(spark, src, t).write.parquet(os.path.join(base, f"{t}.parquet"))
     land(net.where(F.unix_micros("ts") < cut), "a")
@@ -72,7 +72,7 @@ def test_late_sample_gets_no_decision(spark):
     key = net.select("run_id", "hostname").first()
     one = net.where((F.col("run_id") == key[0]) & (F.col("hostname") == key[1]))
     cut = one.agg(F.expr("percentile_approx(unix_micros(ts), 0.5)")).first()[0]
-    base, land = _landing(spark, "net_samples", 2)
+    base, land = _landing("net_samples")
     land(one.where(F.unix_micros("ts") >= cut), "a")
     paths = _paths()
     drain(live.start_decisions_stream(spark, base, paths))
@@ -92,7 +92,7 @@ def test_metric_stream_delivers_every_row_once(spark):
 def test_label_stream_equals_batch_across_batches(spark):
     src = data_dir("sf0.001")
     net = read_table(spark, src, "net_samples")
-    base, land = _landing(spark, "net_samples", 3)
+    base, land = _landing("net_samples")
     for t in ("runs", "task_log"):
         read_table(spark, src, t).write.parquet(os.path.join(base, f"{t}.parquet"))
     # Repeated rows land in a later part than their originals.
