@@ -116,8 +116,15 @@ def attack_episodes(flags: DataFrame) -> DataFrame:
 
 def label_states(cmds: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Per-command truth: ``(run_id, seq, ts, users)`` and the per-host flags
-    ``(run_id, seq, hostname, ddos)``."""
-    matches = kill_matches(cmds)
+    ``(run_id, seq, hostname, ddos)``.
+
+    The kill matches feed both; they are written once to the shared
+    checkpoint folder (``spark.checkpoint.dir``) instead of being recomputed.
+    """
+    from surgeguard.session import shared_dir
+
+    shared_dir(cmds.sparkSession)
+    matches = kill_matches(cmds).checkpoint(eager=True)
     users = active_users(cmds, matches).select("run_id", "seq", "ts", "users")
     flags = attack_flags(cmds, runs, matches).select("run_id", "seq", "hostname", "ddos")
     return users, flags

@@ -53,7 +53,8 @@ def truth_table(spark: SparkSession, data_dir: str) -> DataFrame:
     from surgeguard.session import shared_dir
 
     shared_dir(spark)
-    users, flags = lb.label_states(_cmds(spark, data_dir), read_table(spark, data_dir, "runs"))
+    cmds = _cmds(spark, data_dir).checkpoint(eager=True)
+    users, flags = lb.label_states(cmds, read_table(spark, data_dir, "runs"))
     per_cmd = flags.groupBy("run_id", "seq").agg(F.map_from_entries(F.collect_list(F.struct("hostname", "ddos"))).alias("flags"))
     truth = users.join(per_cmd, ["run_id", "seq"], "left")
     return truth.select("run_id", "ts", F.col("seq").alias("label_seq"), "users", "flags").checkpoint(eager=True)
