@@ -340,3 +340,17 @@ def _read_logs(spark: SparkSession, directory: str) -> DataFrame:
     lines = raw.select("file_name", F.posexplode(F.split(F.regexp_replace("value", r"\n$", ""), "\n")).alias("_i", "line"))
     return lines.select("file_name", (F.col("_i") + 1).cast("int").alias("line_no"), "line")
 
+
+
+def label_log_io(spark: SparkSession, data_dir: str, directory: str | None = None) -> DataFrame:
+    """Round trip of the label log: write every scripted run's log as the
+    scripts do, read the files back and parse them into typed labels, so a
+    reader of the files sees exactly the truth that was written."""
+    from surgeguard.sources.label_log import parse
+
+    directory = (directory or export_dir(spark, "labels")).rstrip("/")
+    written = label_log_write(spark, data_dir, directory)
+    runs = written.select("file_name", "run_id").distinct()
+    lines = _read_logs(spark, directory).join(runs, "file_name")
+    good, _ = parse(lines)
+    return good

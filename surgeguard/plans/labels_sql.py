@@ -210,3 +210,10 @@ FROM users u JOIN runs r ON r.run_id = u.run_id
 LEFT JOIN flags fa ON fa.run_id = u.run_id AND fa.seq = u.seq AND fa.hostname = r.primary_host
 LEFT JOIN flags fb ON fb.run_id = u.run_id AND fb.seq = u.seq AND fb.hostname = r.standby_host"""
 )
+
+LABEL_LOG_IO_SQL = f"""
+WITH w AS ({LABEL_LOG_WRITE_SQL}),
+f AS (SELECT run_id, line_no, string_split(line, ',') AS fs FROM w)
+SELECT run_id, line_no, CAST(fs[1] AS BIGINT) AS epoch_s, make_timestamp(CAST(fs[1] AS BIGINT) * 1000000) AS ts,
+  CAST(fs[2] AS BIGINT) AS users, CAST(fs[3] AS INTEGER) AS ddos_a, CASE WHEN len(fs) = 4 THEN CAST(fs[4] AS INTEGER) END AS ddos_b
+FROM f"""

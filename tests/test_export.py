@@ -169,3 +169,16 @@ def test_label_log_write_appends(spark):
         with open(path) as f:
             text = f.read()
         assert text.endswith("\n") and '"' not in text and " " not in text
+
+
+def test_label_log_round_trip_equals_the_written_truth(spark):
+    from surgeguard.plans import labels
+
+    d = tempfile.mkdtemp(dir="/tmp")
+    back = export.label_log_io(spark, data_dir("sf0.01"), directory=d)
+    written = labels.label_log_lines(spark, data_dir("sf0.01"))
+    assert back.count() == written.count()
+    lines = {(r["run_id"], r["line_no"]): r["line"] for r in written.collect()}
+    for r in back.collect():
+        parts = lines[(r["run_id"], r["line_no"])].split(",")
+        assert int(parts[0]) == r["epoch_s"] and int(parts[1]) == r["users"] and int(parts[2]) == r["ddos_a"]

@@ -41,6 +41,7 @@ CASES = {
     "training_set": (labels.training_set, labels_sql.TRAINING_SET_SQL),
     "label_log_reconcile": (labels.label_log_reconcile, labels_sql.LABEL_LOG_RECONCILE_SQL),
     "label_log_write": (export.label_log_write, labels_sql.LABEL_LOG_WRITE_SQL),
+    "label_log_io": (export.label_log_io, labels_sql.LABEL_LOG_IO_SQL),
     "series_scan": (export.series_scan, export_sql.SERIES_SCAN_SQL),
     "project_counters": (export.project_counters, export_sql.PROJECT_COUNTERS_SQL),
     "filter_tags": (export.filter_tags, export_sql.FILTER_TAGS_SQL),
