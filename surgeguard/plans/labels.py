@@ -116,7 +116,9 @@ def decision_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def detection_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seconds from each attack's start to the first mitigate decision of the
     attacked host inside the attack, or null when there was none."""
-    ep = attack_episodes(spark, data_dir)
+    # Episodes are one row per attack: broadcast when a count proves them
+    # small, so the mitigate decisions are matched without a shuffle.
+    ep = asof.small_side(attack_episodes(spark, data_dir))
     mit = detect.scaling_decisions(spark, data_dir).where(F.col("action") == ctl.MITIGATE).select(
         F.col("run_id").alias("_m_run"), F.col("hostname").alias("_m_host"), F.col("ts").alias("_m_ts")
     )
