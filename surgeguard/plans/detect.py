@@ -88,7 +88,7 @@ def window_trace(spark: SparkSession, data_dir: str, window: int = DEFAULT_POLIC
     )
 
 
-# --- the reference cadence: one poll every 5 seconds -------------------------
+# --- the polling cadence: one detector poll every 5 seconds ------------------
 
 
 def _tick_micros(us):
