@@ -57,11 +57,23 @@ def prepare(
     return df, chunk
 
 
+CHUNK_CONF = "surgeguard.chunk.seconds"
+
+
 def choose_chunking(samples: DataFrame, keys: Sequence[str] = KEY, chunk_seconds: int | str | None = "auto") -> int | None:
     """Resolve ``"auto"``: split keys into chunks only when one is too big to
-    sort in one task (see :func:`surgeguard.operators.windows.needs_chunks`)."""
+    sort in one task (see :func:`surgeguard.operators.windows.needs_chunks`).
+
+    A session that knows its data sets ``surgeguard.chunk.seconds`` instead:
+    ``0`` never splits keys, a positive number always splits them into
+    chunks of that many seconds; either way the size check is skipped.
+    """
     if chunk_seconds != "auto":
         return chunk_seconds
+    configured = samples.sparkSession.conf.get(CHUNK_CONF, None)
+    if configured not in (None, ""):
+        seconds = int(configured)
+        return seconds if seconds > 0 else None
     return win.DEFAULT_CHUNK_SECONDS if win.needs_chunks(samples, keys) else None
 
 

@@ -45,3 +45,15 @@ def test_chunked_poll_cadence_equals_unchunked(spark, monkeypatch):
     monkeypatch.setattr(windows, "DEFAULT_CHUNK_SECONDS", 45)
     df = detect.poll_cadence_decisions(spark, data_dir("sf0.001"))
     assert_same_rows(spark_rows(df), plain, df.columns)
+
+
+def test_session_setting_forces_chunks(spark, duck_views):
+    spark.conf.set("surgeguard.chunk.seconds", "60")
+    try:
+        df = detect.scaling_decisions(spark, data_dir("sf0.001"))
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.unset("surgeguard.chunk.seconds")
+    assert "_chunk" in plan
+    cols = df.columns
+    assert_same_rows(spark_rows(df), duck_rows(duck_views("sf0.001"), detect_sql.SCALING_DECISIONS_SQL, cols), cols)
