@@ -428,3 +428,19 @@ def custom_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = ["run_id", "hostname", "container_name"]
     out = replay(stats, keys, dns_cpu_policy())
     return out.select(*keys, "ts", "sequence_number", "cpu_usage", "rx_bytes", "tx_bytes", "n_samples", "n_busy", "n_calm", "n_idle", "n_flooded", "action", "scaled_out")
+
+
+def scale_out_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each run and host's sampled time during which the replayed
+    controller kept a second server up: the time from every sample whose
+    state after it is scaled out to the next sample, over the time from the
+    first to the last sample.  A measure of what a policy costs."""
+    d = scaling_decisions(spark, data_dir).select(*KEY, "ts", "sequence_number", "scaled_out")
+    d, chunk = _chunking_of(d, KEY)
+    n = win.neighbour(d, KEY, ORDER, ["ts"], prefix="next_", direction=1, chunk=chunk)
+    step = (F.unix_micros("next_ts") - F.unix_micros("ts")) / F.lit(1e6)
+    out = n.groupBy(*KEY).agg(
+        ((F.unix_micros(F.max("ts")) - F.unix_micros(F.min("ts"))) / F.lit(1e6)).alias("span_s"),
+        F.coalesce(F.sum(F.when(F.col("scaled_out"), step)), F.lit(0.0)).alias("scaled_out_s"),
+    )
+    return out.withColumn("share", F.when(F.col("span_s") > 0, F.col("scaled_out_s") / F.col("span_s")))

@@ -213,3 +213,13 @@ SELECT hostname, count(*) AS n,
   quantile_disc(network_in_bytes, 0.5) AS p50, quantile_disc(network_in_bytes, 0.9) AS p90, quantile_disc(network_in_bytes, 0.99) AS p99
 FROM s WHERE network_in_bytes IS NOT NULL GROUP BY hostname"""
 )
+
+SCALE_OUT_SHARE_SQL = f"""
+WITH dd AS ({SCALING_DECISIONS_SQL}),
+n AS (SELECT *, lead(ts) OVER (PARTITION BY run_id, hostname ORDER BY ts, sequence_number) AS next_ts FROM dd),
+g AS (
+  SELECT run_id, hostname, (epoch_us(max(ts)) - epoch_us(min(ts))) / 1e6 AS span_s,
+    coalesce(sum(CASE WHEN scaled_out THEN (epoch_us(next_ts) - epoch_us(ts)) / 1e6 END), 0.0) AS scaled_out_s
+  FROM n GROUP BY run_id, hostname
+)
+SELECT run_id, hostname, span_s, scaled_out_s, CASE WHEN span_s > 0 THEN scaled_out_s / span_s END AS share FROM g"""

@@ -18,6 +18,7 @@ CASES = {
     "window_trace": (detect.window_trace, detect_sql.WINDOW_TRACE_SQL),
     "poll_windows": (detect.poll_windows, detect_sql.POLL_WINDOWS_SQL),
     "scale_out_intervals": (detect.scale_out_intervals, detect_sql.SCALE_OUT_INTERVALS_SQL),
+    "scale_out_share": (detect.scale_out_share, detect_sql.SCALE_OUT_SHARE_SQL),
     "mitigation_bursts": (detect.mitigation_bursts, detect_sql.MITIGATION_BURSTS_SQL),
     "controller_state_table": (detect.controller_state_table, detect_sql.CONTROLLER_STATE_TABLE_SQL),
     "sample_gaps": (detect.sample_gaps, detect_sql.SAMPLE_GAPS_SQL),

@@ -20,6 +20,7 @@ CASES = {
     "policy_decision_diff": (detect.policy_decision_diff, detect_sql.POLICY_DECISION_DIFF_SQL),
     "window_trace": (detect.window_trace, detect_sql.WINDOW_TRACE_SQL),
     "scale_out_intervals": (detect.scale_out_intervals, detect_sql.SCALE_OUT_INTERVALS_SQL),
+    "scale_out_share": (detect.scale_out_share, detect_sql.SCALE_OUT_SHARE_SQL),
     "mitigation_bursts": (detect.mitigation_bursts, detect_sql.MITIGATION_BURSTS_SQL),
     "controller_state_table": (detect.controller_state_table, detect_sql.CONTROLLER_STATE_TABLE_SQL),
     "sample_gaps": (detect.sample_gaps, detect_sql.SAMPLE_GAPS_SQL),
