@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DoubleType, StructField, StructType
 
-from surgeguard.llm.texts import map_texts, read
+from surgeguard.llm.texts import hash_sample, map_texts, read
 from surgeguard.llm.words import joined, mixed, words
 
-#: Most labelled documents that a model is fitted on, chosen by a hash of their id.
+#: A model is fitted on about so many labelled documents, chosen by a hash of their id.
 TRAINING_DOCS = 4000
 #: In training, longer documents are cut into chains of so many lines.
 CHAIN = 64
@@ -185,9 +185,8 @@ def fit(docs: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, rounds: i
 
 
 def train(labelled: DataFrame, id_col: str, text_col: str, label_col: str, most: int = TRAINING_DOCS) -> LineModel:
-    """Fit on at most ``most`` labelled documents; only their line measures reach the driver."""
-    usable = labelled.where(F.col(label_col).isin(0, 1))
-    sample = usable.select(id_col, label_col, text_col).orderBy(F.xxhash64(F.col(id_col).cast("string")), id_col).limit(most)
+    """Fit on about ``most`` labelled documents; only their line measures reach the driver."""
+    sample = hash_sample(labelled.where(F.col(label_col).isin(0, 1)), id_col, most)
 
     def make():
         def work(texts: list[str]) -> list:

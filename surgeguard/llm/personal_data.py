@@ -190,8 +190,7 @@ def learn_spans(docs: DataFrame, text_col: str = "text") -> SpanModel:
         return work
 
     patterns = map_texts(docs, text_col, [], make, StructType([StructField("patterns", ArrayType(StringType()))]))
-    parts = F.split(F.explode("patterns"), ",(?=[0-9]+$)")
-    counts = patterns.select(parts.alias("p")).groupBy(F.col("p")[0].alias("pattern")).agg(F.sum(F.col("p")[1].cast("long")).alias("n")).collect()
+    counts = patterns.select(F.explode("patterns").alias("p")).select(F.split("p", ",(?=[0-9]+$)").alias("p")).groupBy(F.col("p")[0].alias("pattern")).agg(F.sum(F.col("p")[1].cast("long")).alias("n")).collect()
     model = SpanModel()
     for kind in VOTED:
         rows = sorted((r["pattern"].split(",")[1:], r["n"]) for r in counts if r["pattern"].startswith(kind + ","))

@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SLICE_CHARS = 1_000_000
@@ -21,6 +22,17 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def hash_sample(rows: DataFrame, id_col: str, most: int) -> DataFrame:
+    """About ``most`` rows, the same ones every time, chosen by a hash of their id.
+
+    All rows if there are no more than that.  It filters; it sorts nothing.
+    """
+    n = rows.select(id_col).count()
+    if n <= most:
+        return rows
+    return rows.where(F.pmod(F.xxhash64(F.col(id_col).cast("string")), F.lit(1 << 30)) < int((1 << 30) * most / n))
+
+
 def slices(texts: list[str | None], limit: int = SLICE_CHARS) -> Iterator[tuple[int, int]]:
     """Cut a list of texts into runs of at most ``limit`` characters, one text at least."""
     start = size = 0
@@ -47,8 +59,6 @@ def map_texts(
     to one list (or Arrow array) per added column.  A null text is passed as
     the empty string.
     """
-    import pyspark.sql.functions as F
-
     picked = rows.select(*[F.col(f"`{c}`") for c in keep], F.col(f"`{text_col}`").cast("string").alias("__text"))
     schema = StructType([*picked.schema.fields[:-1], *added.fields])
     names, k = [f.name for f in schema.fields], len(keep)
