@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from surgeguard.session import work_dir
+
 SLICE_CHARS = 1_000_000
 
 
@@ -22,6 +24,16 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """The rows, written once to the cluster's shared folder and read from there.
+
+    What is built on them is neither computed again nor lost with an executor.
+    """
+    path = work_dir(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def hash_sample(rows: DataFrame, id_col: str, most: int) -> DataFrame:
     """About ``most`` rows, the same ones every time, chosen by a hash of their id.
 
