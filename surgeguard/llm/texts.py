@@ -64,12 +64,14 @@ def map_texts(
     keep: list[str],
     make: Callable[[], Callable[[list[str]], list]],
     added: StructType,
+    beside: str | None = None,
 ) -> DataFrame:
     """Columns ``keep`` of every row, followed by the ``added`` columns.
 
     ``make()`` runs once per task and returns a function from a list of texts
     to one list (or Arrow array) per added column.  A null text is passed as
-    the empty string.
+    the empty string.  With ``beside``, one of the kept columns, the function
+    gets that column's values as its second argument.
     """
     picked = rows.select(*[F.col(f"`{c}`") for c in keep], F.col(f"`{text_col}`").cast("string").alias("__text"))
     schema = StructType([*picked.schema.fields[:-1], *added.fields])
@@ -82,7 +84,10 @@ def map_texts(
         for batch in batches:
             texts = batch.column(k).to_pylist()
             for a, b in slices(texts):
-                made = work([t or "" for t in texts[a:b]])
+                given = [[t or "" for t in texts[a:b]]]
+                if beside is not None:
+                    given.append(batch.column(keep.index(beside)).slice(a, b - a).to_pylist())
+                made = work(*given)
                 made = [m if isinstance(m, (pa.Array, pa.ChunkedArray)) else pa.array(m, t) for m, t in zip(made, types, strict=True)]
                 yield pa.RecordBatch.from_arrays([*[batch.column(i).slice(a, b - a) for i in range(k)], *made], names)
 
