@@ -82,7 +82,10 @@ def benchmark_passages(items: DataFrame, id_col: str, text_col: str) -> DataFram
 
 
 def contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
-    """For each document: its id, ``n_words``, ``n_hit`` words inside benchmark passages, and the ``items`` hit."""
+    """For each document: its id, ``n_words``, ``n_hit`` words inside benchmark passages, and the ``items`` hit.
+
+    ``row_key``, the 64-bit hash of id and text, tells rows apart whose ids repeat or are null.
+    """
     passages = benchmark_passages(items, item_id, item_text)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     rows = rows.withColumns({"k1": F.xxhash64("id", "text"), "k2": F.hash("text", "id")})  # stand for the row, null ids too
@@ -123,7 +126,7 @@ def contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
         rows.select("id", "k1", "k2")
         .join(per_doc.select("k1", "k2", "n_words"), ["k1", "k2"])
         .join(hits, ["k1", "k2"], "left")
-        .select(F.col("id").alias(id_col), F.col("n_words").cast("long"), F.coalesce("hit", F.lit(0)).cast("long").alias("n_hit"), F.coalesce("found", F.array().cast("array<string>")).alias("items"))
+        .select(F.col("id").alias(id_col), F.col("k1").alias("row_key"), F.col("n_words").cast("long"), F.coalesce("hit", F.lit(0)).cast("long").alias("n_hit"), F.coalesce("found", F.array().cast("array<string>")).alias("items"))
     )
 
 

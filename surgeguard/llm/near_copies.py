@@ -182,6 +182,17 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     return placed.join(least, "group", "left").select(F.col("__id").alias(id_col), "n_shingles", F.coalesce("least", "__id").alias("component_id"))
 
 
+def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row of each group of near copies, the one with the smallest id, and all rows without a partner.
+
+    An id stands for one document: of rows with the same id, one stays.  Rows
+    without an id cannot be told apart and all stay.
+    """
+    found = near_copies(docs, id_col, text_col)
+    first = found.where(F.col(id_col) == F.col("component_id")).select(id_col).distinct()
+    return docs.join(first, id_col, "left_semi").dropDuplicates([id_col]).union(docs.where(F.col(id_col).isNull()))
+
+
 def corpus_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set size and near-copy group of every document."""
     return near_copies(read(spark, data_dir, "documents"))
