@@ -35,7 +35,7 @@ WORDS = 5
 #: Two sets are linked from 80 hundredths of their union on.
 PERCENT = 80
 #: Into so many parts the n-grams of a pair are cut when their overlap is counted.
-PARTS = 8
+PARTS = 4
 #: N-grams that a task gathers before it deals them out to fragments.
 GATHERED = 4_000_000
 
@@ -135,6 +135,11 @@ def least_overlap(n: Column) -> Column:
     return F.ceil(n * PERCENT / 100)
 
 
+def may_link(n: Column, shared: Column, other_n: Column, other_shared: Column) -> Column:
+    """Whether two sets have enough shared n-grams for the overlap that their sizes ask for."""
+    return F.least(shared, other_shared) * (100 + PERCENT) >= PERCENT * (n + other_n)
+
+
 def linked(pairs: DataFrame, parts: DataFrame) -> DataFrame:
     """The ``a``-``b`` pairs whose overlap, counted part by part and summed, reaches the threshold."""
     left = parts.select(F.col("set_key").alias("a"), F.col("n").alias("na"), "part", F.col("grams").alias("ga"))
@@ -155,18 +160,22 @@ def similar_sets(docs: DataFrame, text_col: str, size: int = WORDS) -> DataFrame
     parts = near.select("set_key", "n", part.alias("p")).select("set_key", "n", "p.part", "p.grams")
 
     rarest = F.slice("grams", 1, F.size("grams") - least_overlap(F.col("n")).cast("int") + 1)
-    blocks = near.select("set_key", "n", (F.size("grams") / F.col("n")).alias("typical"), F.explode(rarest).alias("block"))
-    middle = blocks.groupBy("block").agg(F.max(F.struct("typical", "set_key")).alias("m"), F.count("*").alias("k")).where("k > 1")
-    star = blocks.join(middle, "block").select(F.col("set_key").alias("a"), F.col("m.set_key").alias("b")).where("a <> b").distinct()
+    blocks = near.select("set_key", "n", F.size("grams").alias("all"), F.posexplode(rarest).alias("place", "block"))
+    # What two sets share begins at one of their blocks, and only later n-grams can follow.
+    blocks = blocks.withColumn("shared", F.col("all") - F.col("place"))
+    typical = F.struct((F.col("all") / F.col("n")).alias("share"), "set_key", "n", "shared")
+    middle = blocks.groupBy("block").agg(F.max(typical).alias("m"), F.count("*").alias("k")).where("k > 1")
+    star = blocks.join(middle, "block").where(may_link(F.col("n"), F.col("shared"), F.col("m.n"), F.col("m.shared")))
+    star = star.select(F.col("set_key").alias("a"), F.col("m.set_key").alias("b")).where("a <> b").distinct()
     links = stored(linked(star, parts), "links")
     group = components(links)
 
     # Classes of one block that are still apart, each pair once.
-    grouped = blocks.join(group.withColumnRenamed("node", "set_key"), "set_key", "left").select("block", "set_key", "n", F.coalesce("component", "set_key").alias("of"))
+    grouped = blocks.join(group.withColumnRenamed("node", "set_key"), "set_key", "left").select("block", "set_key", "n", "shared", F.coalesce("component", "set_key").alias("of"))
     mixed_blocks = grouped.groupBy("block").agg(F.min("of").alias("least"), F.max("of").alias("most")).where("least < most").select("block")
     open_ones = grouped.join(mixed_blocks, "block")
-    x, y = (open_ones.select("block", *[F.col(c).alias(c + s) for c in ("set_key", "n", "of")]) for s in "xy")
-    close = (F.col("nx") * 100 >= F.col("ny") * PERCENT) & (F.col("ny") * 100 >= F.col("nx") * PERCENT)
+    x, y = (open_ones.select("block", *[F.col(c).alias(c + s) for c in ("set_key", "n", "shared", "of")]) for s in "xy")
+    close = may_link(F.col("nx"), F.col("sharedx"), F.col("ny"), F.col("sharedy"))
     rest = x.join(y, "block").where((F.col("ofx") < F.col("ofy")) & close).select(F.least("set_keyx", "set_keyy").alias("a"), F.greatest("set_keyx", "set_keyy").alias("b")).distinct()
     more = stored(linked(rest, parts), "links")
     return components(links.union(more)) if more.take(1) else group

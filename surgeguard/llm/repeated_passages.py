@@ -27,9 +27,9 @@ from surgeguard.llm.suffix_order import common_prefix, suffix_order
 from surgeguard.llm.texts import map_texts, read, stored
 from surgeguard.llm.words import _BY_BYTE, joined, mixed
 
-LENGTH, GRAM = 400, 24
+LENGTH, GRAM = 400, 128
 #: Bytes of stretches sorted together, on average.
-SHARD_BYTES = 4_000_000
+SHARD_BYTES = 2_000_000
 
 _PLACE = np.uint64(31)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -65,10 +65,11 @@ def stretches(texts: list[str], length: int) -> tuple[np.ndarray, ...]:
     data, begins = joined(texts)
     if len(data) < length:
         return tuple(np.empty(0, np.int64) for _ in range(5))
-    at = np.arange(len(data) - GRAM + 1)
-    grams = range_hash(_BY_BYTE[data])(at, at + GRAM)
+    gram_size = min(GRAM, length // 3)  # long grams are seldom shared by chance or by stock phrases
+    at = np.arange(len(data) - gram_size + 1)
+    grams = range_hash(_BY_BYTE[data])(at, at + gram_size)
     # The upper bits of a gram's hash decide, then its place; 31 bits hold any place in a value.
-    low = smallest_in_window(grams >> _PLACE << _PLACE | at.astype(np.uint64), length - GRAM + 1)
+    low = smallest_in_window(grams >> _PLACE << _PLACE | at.astype(np.uint64), length - gram_size + 1)
     sizes = np.diff(begins) - 1
     strings = np.maximum(sizes - length + 1, 0)
     start = np.repeat(begins[:-1] - np.cumsum(strings) + strings, strings) + np.arange(strings.sum())
@@ -79,7 +80,7 @@ def stretches(texts: list[str], length: int) -> tuple[np.ndarray, ...]:
     first = np.flatnonzero(new)
     count = np.diff(first, append=len(start))
     begin = start[first]
-    content = range_hash(grams)(begin, begin + count + length - GRAM)
+    content = range_hash(grams)(begin, begin + count + length - gram_size)
     gram = grams[(low[first] & ((np.uint64(1) << _PLACE) - np.uint64(1))).astype(np.int64)]
     return text[first], begin - begins[text[first]], count, gram.view(np.int64), content.view(np.int64)
 

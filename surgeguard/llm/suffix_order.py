@@ -103,7 +103,7 @@ def named_order(names: np.ndarray, depth: int) -> np.ndarray:
         ahead = np.zeros(len(rank), np.int64)
         ahead[: max(0, len(rank) - reach)] = rank[reach:] + 1
         key = rank * (int(ahead.max(initial=0)) + 1) + ahead
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         rank = np.empty(len(key), np.int64)
         rank[order] = np.cumsum(np.diff(key[order], prepend=key[order[:1]]) != 0)
         reach *= 2
