@@ -36,10 +36,13 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, set to a fresh local folder
-    only when the session has none."""
+    only when the session has none.  On a cluster a missing setting is an error:
+    executors do not see each other's local folders."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get(CHECKPOINT_CONF, None)
     if not current:
+        if not sc.master.startswith("local"):
+            raise ValueError(f"{CHECKPOINT_CONF} must name a folder that all executors share")
         current = tempfile.mkdtemp(prefix="surgeguard-ckpt-")
         sc.setCheckpointDir(current)
         spark.conf.set(CHECKPOINT_CONF, current)

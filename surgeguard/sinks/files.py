@@ -30,6 +30,8 @@ CSV_OPTIONS = {
     "timestampNTZFormat": CSV_TIMESTAMP_PATTERN,
     "timeZone": "UTC",
     "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
@@ -93,8 +95,7 @@ def write_single_csv(df: DataFrame, directory: str, name: str, run_time: datetim
     """Write ``df`` as one CSV file with a header, named
     ``<directory>/<yyyyMMddHHmm>-<name>.csv``; returns its path.
 
-    A single named file is written by a single task: this suits one host's
-    series, which is what the export is for.
+    The rows are scanned and filtered in parallel; one task writes the file.
     """
     _required(directory=directory, name=name, run_time=run_time)
     spark = df.sparkSession
@@ -102,7 +103,7 @@ def write_single_csv(df: DataFrame, directory: str, name: str, run_time: datetim
     fs = _FS(spark, directory)
     stage = _staging(directory)
     try:
-        df.coalesce(1).write.options(**CSV_OPTIONS).mode("overwrite").csv(stage)
+        df.repartition(1).write.options(**CSV_OPTIONS).mode("overwrite").csv(stage)
         parts = fs.parts(stage, ".csv")
         if len(parts) != 1:
             raise OSError(f"expected one part file, found {len(parts)}")

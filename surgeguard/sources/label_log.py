@@ -11,10 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from surgeguard.functions.text import strip
 from surgeguard.functions.timefmt import file_stamp
 
 LOG_SUFFIX = "-logfile.csv"
 
+# The last second that a timestamp can hold.
+LAST_SECOND = (2**63 - 1) // 1_000_000
+
 
 def parse(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split raw ``(run_id, line_no, line)`` rows into typed labels and a
@@ -25,9 +29,9 @@ def parse(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     fields: non-negative integers ``epoch_s`` and ``users``, and 0/1 flags.
     """
     text = F.regexp_replace(F.col("line"), r"\r$", "")
-    df = lines.select("run_id", "line_no", "line", F.trim(text).alias("_t"))
+    df = lines.select("run_id", "line_no", "line", strip(text).alias("_t"))
     df = df.where(F.length("_t") > 0)
-    df = df.withColumn("_f", F.transform(F.split(F.col("_t"), ","), lambda x: F.trim(x)))
+    df = df.withColumn("_f", F.transform(F.split(F.col("_t"), ","), strip))
     n = F.size("_f")
     num = r"^[0-9]+$"
     flag = r"^[01]$"
@@ -41,6 +45,7 @@ def parse(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     df = df.withColumn("_ok", ok)
     epoch = F.get(f, 0).try_cast("long")
+    epoch = F.when(epoch <= LAST_SECOND, epoch)
     users = F.get(f, 1).try_cast("long")
     fine = F.coalesce(F.col("_ok") & epoch.isNotNull() & users.isNotNull(), F.lit(False))
     good = df.where(fine).select(
