@@ -105,9 +105,10 @@ def dealt(docs: DataFrame, text_col: str, fragments: int, size: int) -> DataFram
 
 
 def shared_grams(rows: pd.DataFrame) -> pd.DataFrame:
-    """The n-grams of one fragment that more than one set has, by set.
+    """The n-grams of one fragment that another set of a similar size has too, by set.
 
-    An n-gram is written as its frequency followed by its hash, so that numeric
+    Sets can only link if the smaller one has the threshold's share of the larger
+    one's size, so n-grams shared with others by chance count for nothing.  An n-gram is written as its frequency followed by its hash, so that numeric
     order is the global order, rare ones first.
     """
     sets, sizes = np.frombuffer(b"".join(rows["sets"]), np.int64), np.frombuffer(b"".join(rows["sizes"]), np.int32)
@@ -117,12 +118,16 @@ def shared_grams(rows: pd.DataFrame) -> pd.DataFrame:
     once = np.zeros(len(sets), bool)  # a set that several tasks have met counts once
     once[np.unique(sets, return_index=True)[1]] = True
     grams, owner = grams[once[owner]], owner[once[owner]]
-    order = np.argsort(grams)
+    by_size = np.argsort(sizes[owner], kind="stable")
+    order = by_size[np.argsort(grams[by_size], kind="stable")]
     grams, owner = grams[order], owner[order]
     begin = np.flatnonzero(np.diff(grams, prepend=~grams[:1]))
     times = np.diff(begin, append=len(grams))
     often = np.repeat(times, times)
-    grams, owner, often = grams[often > 1], owner[often > 1], often[often > 1]
+    size = sizes[owner].astype(np.int64)
+    next_fits = (grams[1:] == grams[:-1]) & (100 * size[:-1] >= PERCENT * size[1:])
+    fits = np.append(next_fits, False) | np.insert(next_fits, 0, False)
+    grams, owner, often = grams[fits], owner[fits], often[fits]
     codes = (np.minimum(often, 32767).astype(np.int64) << 48) | (grams & np.uint64((1 << 48) - 1)).astype(np.int64)
     order = np.argsort(owner, kind="stable")
     codes, owner = codes[order], owner[order]
