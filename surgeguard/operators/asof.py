@@ -96,11 +96,11 @@ def asof_join(
 
 def interval_rows_bound(right: DataFrame, right_time: str, by: Sequence[str], bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> int:
     """An upper bound on the rows of the bucketed interval table built from
-    ``right``: each change spans at most the buckets of its group's whole
-    time range.  One aggregate over the (small) right side."""
+    ``right``: the intervals of a group follow each other, so they have one row
+    each and one more for every bucket boundary in the group's time range.  One aggregate over the (small) right side."""
     span = right.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"),
         (F.floor(F.unix_micros(F.max(right_time)) / F.lit(bucket_seconds * 1_000_000)) - F.floor(F.unix_micros(F.min(right_time)) / F.lit(bucket_seconds * 1_000_000)) + 1).alias("b"),
     )
-    r = span.agg(F.sum(F.col("n") * F.col("b")).alias("rows")).first()
+    r = span.agg(F.sum(F.col("n") + F.col("b")).alias("rows")).first()
     return int(r["rows"] or 0)

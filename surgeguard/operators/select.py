@@ -82,6 +82,17 @@ def latest_n(df: DataFrame, n: int, keys: Sequence[str], order: Sequence[str], r
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
 
 
+def latest_distinct_n(df: DataFrame, n: int, keys: Sequence[str], order: Sequence[str], rank_col: str = "rank") -> DataFrame:
+    """:func:`latest_n` of a table in which rows may be repeated exactly.
+
+    Repeats share their place in the order, so the newest ``n`` places are
+    selected first, inside each map task, and only those few rows are compared.
+    """
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order])
+    newest = df.withColumn(rank_col, F.dense_rank().over(w)).where(F.col(rank_col) <= n).drop(rank_col)
+    return latest_n(newest.distinct(), n, keys, order, rank_col)
+
+
 def latest_n_global(df: DataFrame, n: int, order: Sequence[str], rank_col: str = "rank") -> DataFrame:
     """The ``n`` newest rows overall, ranked from 1.
 

@@ -19,6 +19,8 @@ from surgeguard.operators import decisions as dec
 from surgeguard.operators import select as sel
 from surgeguard.operators import windows as win
 from surgeguard.policy import DEFAULT_POLICY, POLL_SECONDS, Policy, with_host_policy
+from surgeguard.session import work_dir
+from surgeguard.sinks.files import append_once, write_table
 from surgeguard.sources.tables import read_table
 
 KEY = list(dec.KEY)
@@ -40,6 +42,12 @@ def scaling_decisions(spark: SparkSession, data_dir: str, policy: Policy = DEFAU
     return dec.decide(prepared, policy, keys=KEY, chunk=chunk).select(*dec.DECISION_COLUMNS)
 
 
+def decisions_table(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """:func:`scaling_decisions`, written as a new table at ``path`` (by default
+    in the cluster's shared folder) and read from there."""
+    return write_table(scaling_decisions(spark, data_dir), path or work_dir(spark, "decisions"))
+
+
 def _votes(spark: SparkSession, data_dir: str, chunk_seconds="auto") -> DataFrame:
     prepared, chunk = _prepared(spark, data_dir, chunk_seconds)
     return dec.window_votes(prepared, DEFAULT_POLICY, keys=KEY, chunk=chunk)
@@ -226,14 +234,12 @@ def policy_grid_replay(spark: SparkSession, data_dir: str, grid: Sequence[tuple[
 def action_sink(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Scheduler commands for every replayed decision other than ``none``,
     appended once to the commands table at ``path`` (re-running adds
-    nothing); returns the commands."""
-    from surgeguard.session import work_dir
-    from surgeguard.sinks.files import append_once
-
+    nothing); returns the commands.  A job that may be restarted passes the
+    same ``path`` each time."""
     commands = act.to_commands(scaling_decisions(spark, data_dir), read_table(spark, data_dir, "runs"))
     path = path or work_dir(spark, "actions")
     append_once(commands, path, ["run_id", "hostname", "sequence_number"])
-    return spark.read.parquet(path)
+    return spark.read.schema(commands.schema).parquet(path)
 
 
 # --- analyses of the decisions -------------------------------------------------------
@@ -248,11 +254,12 @@ def action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _chunking_of(df: DataFrame, keys: Sequence[str]):
-    cs = dec.choose_chunking(df, keys)
+def _chunked_as_samples(spark: SparkSession, data_dir: str, decisions: DataFrame):
+    """Decisions cut into the chunks that were chosen for their samples."""
+    cs = dec.choose_chunking(serving(spark, data_dir), KEY)
     if cs is None:
-        return df, None
-    return win.co_partition(win.add_chunk(df, "ts", cs), keys), win.CHUNK
+        return decisions, None
+    return win.co_partition(win.add_chunk(decisions, "ts", cs), KEY), win.CHUNK
 
 
 def scale_out_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -263,7 +270,7 @@ def scale_out_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     d = scaling_decisions(spark, data_dir).where(F.col("action").isin(ctl.SCALE_UP, ctl.SCALE_DOWN))
     d = d.select(*KEY, "ts", "sequence_number", "action")
-    d, chunk = _chunking_of(d, KEY)
+    d, chunk = _chunked_as_samples(spark, data_dir, d)
     n = win.neighbour(d, KEY, ORDER, ["ts", "sequence_number", "action"], prefix="next_", direction=1, chunk=chunk)
     n = n.where(F.col("action") == ctl.SCALE_UP)
     down = F.col("next_action") == ctl.SCALE_DOWN
@@ -280,7 +287,7 @@ def scale_out_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 def mitigation_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maximal runs of consecutive mitigate decisions, per run and host."""
     d = scaling_decisions(spark, data_dir).select(*KEY, "ts", "sequence_number", "action")
-    d, chunk = _chunking_of(d, KEY)
+    d, chunk = _chunked_as_samples(spark, data_dir, d)
     d = win.neighbour(d, KEY, ORDER, ["action"], prefix="prev_", direction=-1, chunk=chunk)
     is_mit = F.col("action") == ctl.MITIGATE
     start = is_mit & (F.col("prev_action").isNull() | (F.col("prev_action") != ctl.MITIGATE))
@@ -436,7 +443,7 @@ def scale_out_share(spark: SparkSession, data_dir: str) -> DataFrame:
     state after it is scaled out to the next sample, over the time from the
     first to the last sample.  A measure of what a policy costs."""
     d = scaling_decisions(spark, data_dir).select(*KEY, "ts", "sequence_number", "scaled_out")
-    d, chunk = _chunking_of(d, KEY)
+    d, chunk = _chunked_as_samples(spark, data_dir, d)
     n = win.neighbour(d, KEY, ORDER, ["ts"], prefix="next_", direction=1, chunk=chunk)
     step = (F.unix_micros("next_ts") - F.unix_micros("ts")) / F.lit(1e6)
     out = n.groupBy(*KEY).agg(

@@ -104,8 +104,8 @@ def inout_ratio(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POL
 def latest_n(spark: SparkSession, data_dir: str, n: int = DEFAULT_POLICY.window) -> DataFrame:
     """The newest ``n`` serving samples of every run and host, as one detector
     poll reads them."""
-    s = sel.serving_samples(read_table(spark, data_dir, "net_samples")).distinct()
-    top = sel.latest_n(s, n, ["run_id", "hostname"], ["ts", "sequence_number"])
+    s = sel.serving_samples(read_table(spark, data_dir, "net_samples"))
+    top = sel.latest_distinct_n(s, n, ["run_id", "hostname"], ["ts", "sequence_number"])
     return top.select("run_id", "hostname", F.col("rank").cast("int"), "ts", "sequence_number", "network_in_bytes", "network_out_bytes")
 
 
@@ -191,9 +191,14 @@ def run_export(spark: SparkSession, data_dir: str, directory: str | None = None)
 # --- store answers -----------------------------------------------------------------
 
 
-def series_json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per point of every series of every decodable store answer."""
-    points, _ = rsp.decode(read_table(spark, data_dir, "series_responses"))
+def series_json_decode(spark: SparkSession, data_dir: str, undecodable: str | None = None) -> DataFrame:
+    """One row per point of every series of every decodable store answer.
+
+    The ids of answers that cannot be decoded are written as a table to
+    ``undecodable``, by default a new folder of the session's export folder.
+    """
+    points, invalid = rsp.decode(read_table(spark, data_dir, "series_responses"))
+    files.write_table(invalid, undecodable or export_dir(spark, "undecodable"))
     return points.select("response_id", "series_index", "series_name", "point_index", "cells", "time", "sequence_number")
 
 
@@ -312,8 +317,8 @@ def container_stats_ingest(spark: SparkSession, data_dir: str, directory: str |
 
 
 def label_log_write(spark: SparkSession, data_dir: str, directory: str | None = None) -> DataFrame:
-    """Write each scripted run's label log, one headerless CSV per run, named
-    after the run start.  Lines already in a run's file stay; new commands
+    """Write each scripted run's label log, one headerless CSV per run, as
+    ``<directory>/<run_id>/<run start>-logfile.csv``.  Lines already in a run's file stay; new commands
     append lines after them."""
     from surgeguard.plans.labels import label_log_lines
 
@@ -322,23 +327,23 @@ def label_log_write(spark: SparkSession, data_dir: str, directory: str | None =
     fs = files._FS(spark, directory)
     if fs.exists(directory) and _has_logs(fs, directory):
         # Keep the lines already written; only later line numbers are added.
-        old = _read_logs(spark, directory).join(lines.select("file_name", "run_id").distinct(), "file_name")
-        lines = old.unionByName(lines.join(old.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti"))
-    files.write_grouped_text(lines, directory, ["file_name"], "line", ["line_no"], lambda v: f"{directory}/{v['_g0']}")
-    return _read_logs(spark, directory).join(lines.select("file_name", "run_id").distinct(), "file_name").select("run_id", "file_name", "line_no", "line")
+        old = _read_logs(spark, directory)
+        lines = old.unionByName(lines.join(old.select("run_id", "line_no"), ["run_id", "line_no"], "left_anti"))
+    files.write_grouped_text(lines, directory, ["run_id", "file_name"], "line", ["line_no"], lambda v: f"{directory}/{v['_g0']}/{v['_g1']}")
+    return _read_logs(spark, directory)
 
 
 def _has_logs(fs, directory: str) -> bool:
-    it = fs.fs.listStatus(fs.path(directory))
-    return any(st.getPath().getName().endswith("-logfile.csv") for st in it)
+    return len(fs.fs.globStatus(fs.path(f"{directory}/*/*-logfile.csv"))) > 0
 
 
 def _read_logs(spark: SparkSession, directory: str) -> DataFrame:
-    """Existing label logs of a folder as ``(file_name, line_no, line)``."""
-    raw = spark.read.text(f"{directory}/*-logfile.csv", wholetext=True)
-    raw = raw.withColumn("file_name", F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1))
-    lines = raw.select("file_name", F.posexplode(F.split(F.regexp_replace("value", r"\n$", ""), "\n")).alias("_i", "line"))
-    return lines.select("file_name", (F.col("_i") + 1).cast("int").alias("line_no"), "line")
+    """Existing label logs of a folder as ``(run_id, file_name, line_no, line)``."""
+    raw = spark.read.text(f"{directory}/*/*-logfile.csv", wholetext=True)
+    place = r"([^/]+)/([^/]+)$"
+    raw = raw.select("value", *[F.regexp_extract(F.input_file_name(), place, i).alias(c) for i, c in ((1, "run_id"), (2, "file_name"))])
+    lines = raw.select(F.col("run_id").cast("long"), "file_name", F.posexplode(F.split(F.regexp_replace("value", r"\n$", ""), "\n")).alias("_i", "line"))
+    return lines.select("run_id", "file_name", (F.col("_i") + 1).cast("int").alias("line_no"), "line")
 
 
 
@@ -349,8 +354,5 @@ def label_log_io(spark: SparkSession, data_dir: str, directory: str | None = Non
     from surgeguard.sources.label_log import parse
 
     directory = (directory or export_dir(spark, "labels")).rstrip("/")
-    written = label_log_write(spark, data_dir, directory)
-    runs = written.select("file_name", "run_id").distinct()
-    lines = _read_logs(spark, directory).join(runs, "file_name")
-    good, _ = parse(lines)
+    good, _ = parse(label_log_write(spark, data_dir, directory))
     return good

@@ -11,6 +11,8 @@ from surgeguard.operators import controller as ctl
 from surgeguard.operators import labels as lb
 from surgeguard.operators import select as sel
 from surgeguard.plans import detect
+from surgeguard.session import work_dir
+from surgeguard.sinks.files import write_table
 from surgeguard.sources import label_log
 from surgeguard.sources.tables import read_table
 
@@ -81,13 +83,14 @@ def label_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_truth(spark, data_dir, net).select(*sel.SAMPLE_COLUMNS, "label_seq", "users", "ddos")
 
 
-def stats_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """DNS-server container stats with the truth in force at their time."""
+def stats_training_set(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """DNS-server container stats with the truth in force at their time,
+    written as a new table at ``path`` (by default in the shared folder)."""
     stats = sel.dns_containers(read_table(spark, data_dir, "container_stats")).distinct()
-    out = with_truth(spark, data_dir, stats)
-    return out.select(
+    out = with_truth(spark, data_dir, stats).select(
         "run_id", "hostname", "container_name", "ts", "sequence_number", "cpu_usage", "memory_usage", "rx_bytes", "tx_bytes", "label_seq", "users", "ddos"
     )
+    return write_table(out, path or work_dir(spark, "stats-training"))
 
 
 def decision_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,17 +187,22 @@ def label_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_log.numbered_lines(u.withColumn("line", line), "started_at")
 
 
-def label_log_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed labels from the raw label-log lines; bad lines are set aside
-    (see :func:`surgeguard.sources.label_log.parse`)."""
-    good, _ = label_log.parse(read_table(spark, data_dir, "label_lines"))
+def label_log_read(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Typed labels from the raw label-log lines.  Bad lines are written as a
+    new table to ``quarantine`` (by default in the shared folder); see
+    :func:`surgeguard.sources.label_log.parse`."""
+    good, bad = label_log.parse(read_table(spark, data_dir, "label_lines"))
+    write_table(bad, quarantine or work_dir(spark, "label-quarantine"))
     return good
 
 
-def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_set(spark: SparkSession, data_dir: str, path: str | None = None, quarantine: str | None = None) -> DataFrame:
     """Serving samples of a labelled run's logged servers, joined as-of with
-    the run's label log, as the documented workflow builds training data."""
-    good, _ = label_log.parse(read_table(spark, data_dir, "label_lines"))
+    the run's label log, as the documented workflow builds training data.
+
+    Written as a new table at ``path``, and label lines that do not parse at
+    ``quarantine``; both are in the shared folder by default."""
+    good = label_log_read(spark, data_dir, quarantine)
     runs = read_table(spark, data_dir, "runs")
     labelled = good.select("run_id").distinct().join(runs, "run_id")
     hosts = labelled.select("run_id", F.col("primary_host").alias("hostname"), F.lit("a").alias("_role")).unionByName(
@@ -203,7 +211,7 @@ def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     s = detect.serving(spark, data_dir).distinct().join(hosts, on=["run_id", "hostname"], how="inner")
     lines = good.select("run_id", "ts", F.col("line_no").alias("label_line_no"), F.col("users").alias("_users"), "ddos_a", "ddos_b")
     j = asof.asof_join(s, lines, ["run_id"], F.col("ts"), "ts", ["label_line_no"], ["label_line_no", "_users", "ddos_a", "ddos_b"])
-    return j.select(
+    out = j.select(
         "run_id",
         "hostname",
         "ts",
@@ -214,6 +222,7 @@ def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("_users").alias("users"),
         F.when(F.col("_role") == "a", F.col("ddos_a")).otherwise(F.col("ddos_b")).cast("int").alias("ddos"),
     )
+    return write_table(out, path or work_dir(spark, "training"))
 
 
 def label_log_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -180,15 +180,25 @@ def unescape_partition(value: str) -> str:
     return "".join(out)
 
 
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a new Parquet table and return it as read from there.
+
+    An existing table at ``path`` is an error; nothing is replaced.
+    """
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def append_once(df: DataFrame, path: str, key_cols: Sequence[str], fmt: str = "parquet") -> None:
     """Append rows whose key is not yet in the table at ``path``.
 
     Re-running with the same rows adds nothing, so a retried job delivers
-    each row once.  The anti-join shuffles both sides on the key.
+    each row once.  A folder that a failed first write left empty is an empty
+    table.  The anti-join shuffles both sides on the key.
     """
     spark = df.sparkSession
     fs = _FS(spark, path)
     if fs.exists(path):
-        existing = spark.read.format(fmt).load(path).select(*key_cols)
+        existing = spark.read.schema(df.schema).format(fmt).load(path).select(*key_cols)
         df = df.join(existing, on=list(key_cols), how="left_anti")
     df.write.format(fmt).mode("append").save(path)

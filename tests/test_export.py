@@ -165,7 +165,7 @@ def test_label_log_write_appends(spark):
     first = export.label_log_write(spark, data_dir("sf0.001"), directory=d)
     again = export.label_log_write(spark, data_dir("sf0.001"), directory=d)
     assert sorted(map(tuple, first.collect())) == sorted(map(tuple, again.collect()))
-    for path in glob.glob(f"{d}/*-logfile.csv"):
+    for path in glob.glob(f"{d}/*/*-logfile.csv"):
         with open(path) as f:
             text = f.read()
         assert text.endswith("\n") and '"' not in text and " " not in text
@@ -182,3 +182,35 @@ def test_label_log_round_trip_equals_the_written_truth(spark):
     for r in back.collect():
         parts = lines[(r["run_id"], r["line_no"])].split(",")
         assert int(parts[0]) == r["epoch_s"] and int(parts[1]) == r["users"] and int(parts[2]) == r["ddos_a"]
+
+
+def test_label_logs_of_runs_that_start_together_stay_apart(spark):
+    from surgeguard.plans import labels
+
+    source, d = tempfile.mkdtemp(dir="/tmp"), tempfile.mkdtemp(dir="/tmp")
+    runs = read_table(spark, data_dir("sf0.001"), "runs")
+    runs.withColumn("started_at", F.lit(T).cast(runs.schema["started_at"].dataType)).write.parquet(f"{source}/runs.parquet")
+    read_table(spark, data_dir("sf0.001"), "task_log").write.parquet(f"{source}/task_log.parquet")
+    want = sorted(map(tuple, labels.label_log_lines(spark, source).collect()))
+    assert len({w[0] for w in want}) > 1 and len({w[1] for w in want}) == 1
+    for _ in range(2):
+        assert sorted(map(tuple, export.label_log_write(spark, source, directory=d).collect())) == want
+
+
+def test_commands_are_appended_once_also_after_a_failed_first_write(spark):
+    from surgeguard.plans import detect
+
+    path = tempfile.mkdtemp(dir="/tmp")  # as a failed write leaves it: there, but empty
+    first = sorted(map(str, detect.action_sink(spark, data_dir("sf0.001"), path).collect()))
+    again = sorted(map(str, detect.action_sink(spark, data_dir("sf0.001"), path).collect()))
+    assert first and first == again
+
+
+def test_bad_label_lines_and_training_rows_are_written(spark):
+    from surgeguard.plans import labels
+
+    d = tempfile.mkdtemp(dir="/tmp")
+    rows = labels.training_set(spark, data_dir("odd"), f"{d}/training", f"{d}/quarantine")
+    assert spark.read.parquet(f"{d}/training").count() == rows.count()
+    _, bad = label_log.parse(read_table(spark, data_dir("odd"), "label_lines"))
+    assert spark.read.parquet(f"{d}/quarantine").count() == bad.count()
