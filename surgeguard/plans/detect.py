@@ -406,7 +406,7 @@ IDLE_CPU = 0.05
 FLOOD_RX_TX = 4.0
 
 
-def dns_cpu_policy(window: int = DEFAULT_POLICY.window, tolerance: int = DEFAULT_POLICY.tolerance):
+def dns_cpu_policy(window: int = DEFAULT_POLICY.window, tolerance: int = DEFAULT_POLICY.tolerance, interval_seconds: int | None = None):
     """A custom policy over container stats: CPU load for scaling, the
     received/sent byte ratio for floods."""
     from surgeguard.operators.custom import CustomPolicy
@@ -423,17 +423,18 @@ def dns_cpu_policy(window: int = DEFAULT_POLICY.window, tolerance: int = DEFAULT
         busy = c["n_busy"] > tolerance
         return busy, c["n_calm"] > tolerance, c["n_idle"] > tolerance, busy & (c["n_flooded"] > tolerance)
 
-    return CustomPolicy(flags=flags, votes=votes, window=window)
+    return CustomPolicy(flags=flags, votes=votes, window=window, interval_seconds=interval_seconds)
 
 
-def custom_policy(spark: SparkSession, data_dir: str) -> DataFrame:
+def custom_policy(spark: SparkSession, data_dir: str, interval_seconds: int | None = None) -> DataFrame:
     """The controller on DNS-server containers with the CPU policy of
-    :func:`dns_cpu_policy`, one decision per container sample."""
+    :func:`dns_cpu_policy`, one decision per container sample, or per
+    interval of ``interval_seconds``."""
     from surgeguard.operators.custom import replay
 
     stats = sel.dns_containers(read_table(spark, data_dir, "container_stats"))
     keys = ["run_id", "hostname", "container_name"]
-    out = replay(stats, keys, dns_cpu_policy())
+    out = replay(stats, keys, dns_cpu_policy(interval_seconds=interval_seconds))
     return out.select(*keys, "ts", "sequence_number", "cpu_usage", "rx_bytes", "tx_bytes", "n_samples", "n_busy", "n_calm", "n_idle", "n_flooded", "action", "scaled_out")
 
 

@@ -18,8 +18,9 @@ from surgeguard import schemas
 from surgeguard.operators import controller as ctl
 from surgeguard.operators import decisions as dec
 from surgeguard.operators import select as sel
-from surgeguard.plans.detect import controller_state
+from surgeguard.plans.detect import controller_state, scaling_decisions
 from surgeguard.policy import DEFAULT_POLICY, Policy
+from surgeguard.session import work_dir
 
 KEY = ["run_id", "hostname"]
 STATE_COLUMNS = ["run_id", "hostname", "last_ts", "last_sequence_number", "scaled_out", "n_decisions", "last_action", "last_action_ts", "recent_sequence_numbers"]
@@ -150,3 +151,24 @@ def initialise(spark: SparkSession, samples: DataFrame, decisions_path: str, sta
     d.write.mode("overwrite").parquet(decisions_path)
     written = spark.read.schema(schemas.DECISIONS).parquet(decisions_path)
     write_state(spark, controller_state(written, policy.window - 1), state_path)
+
+
+def upsert_state(spark: SparkSession, state: DataFrame, state_path: str) -> DataFrame:
+    """Merge ``state`` into the state table at ``state_path`` and return the table.
+
+    A key keeps one row, the one with the latest sample, so repeating an upsert
+    or bringing an older state changes nothing.
+    """
+    if _versions(spark, state_path):
+        state = read_state(spark, state_path).select(*state.columns).union(state)
+        newest = F.max_by(F.struct(*state.columns), F.struct("last_ts", "last_sequence_number", "n_decisions"))
+        state = state.groupBy(*KEY).agg(newest.alias("_s")).select("_s.*")
+    write_state(spark, state, state_path)
+    return read_state(spark, state_path)
+
+
+def controller_state_table(spark: SparkSession, data_dir: str, state_path: str | None = None) -> DataFrame:
+    """The controller's carry-over state after all samples, upserted into the
+    state table at ``state_path`` (by default a new one in the shared folder)."""
+    state = controller_state(scaling_decisions(spark, data_dir))
+    return upsert_state(spark, state, state_path or work_dir(spark, "controller-state"))

@@ -10,7 +10,22 @@ import math
 
 import pandas as pd
 
-from surgeguard.operators.controller import controller_loop
+
+def rule_table(votes):
+    """Action and state after each window of ``(high, low, idle, flood)`` votes."""
+    second_server, out = False, []
+    for high, low, idle, flood in votes:
+        action = "none"
+        if not second_server and idle:
+            pass
+        elif flood:
+            action = "mitigate"
+        elif second_server and low:
+            action, second_server = "scale_down", False
+        elif not second_server and high:
+            action, second_server = "scale_up", True
+        out.append((action, second_server))
+    return out
 
 
 def _flag(v) -> bool:
@@ -49,7 +64,7 @@ def decisions(samples: pd.DataFrame, low=17000, high=30000, baseline=10000, rati
             ns = sum(1 for r in win if skewed(r.network_in_bytes, r.network_out_bytes, ratio))
             counts.append((len(win), nh, nl, ni, ns))
             votes.append((nh > tol, nl > tol, ni > tol, nh > tol and ns > tol))
-        for r, c, (a, s) in zip(recs, counts, controller_loop(votes)):
+        for r, c, (a, s) in zip(recs, counts, rule_table(votes)):
             rows.append((run, host, r.ts, r.sequence_number, *c, a, s))
     return pd.DataFrame(
         rows,

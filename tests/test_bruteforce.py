@@ -14,7 +14,6 @@ import pytest
 
 import plain_models
 from conftest import data_dir
-from surgeguard.operators.controller import controller_loop
 from surgeguard.plans import detect, export
 from surgeguard.sources.tables import read_table
 
@@ -107,7 +106,7 @@ def test_response_decisions_match_a_polling_loop(spark, dataset):
     want = set()
     for key, items in per_key.items():
         votes = [(h > 2, lo > 2, i > 2, h > 2 and k > 2) for _, (n, h, lo, i, k) in items]
-        for (rid, c), (a, s) in zip(items, controller_loop(votes)):
+        for (rid, c), (a, s) in zip(items, plain_models.rule_table(votes)):
             want.add((rid, *c, a, s))
     got = {(r["response_id"], r["n_samples"], r["n_high"], r["n_low"], r["n_idle"], r["n_skewed"], r["action"], r["scaled_out"]) for r in export.response_decisions(spark, data_dir(dataset)).collect()}
     assert got == want
@@ -130,7 +129,7 @@ def test_poll_cadence_matches_a_polling_loop(spark):
             c = _counts([{"network_in_bytes": None if pd.isna(r.network_in_bytes) else str(int(r.network_in_bytes)), "network_out_bytes": None if pd.isna(r.network_out_bytes) else str(int(r.network_out_bytes))} for r in win])
             votes.append((c[1] > 2, c[2] > 2, c[3] > 2, c[1] > 2 and c[4] > 2))
             ticks.append((tick, c))
-        for (tick, c), (a, s) in zip(ticks, controller_loop(votes)):
+        for (tick, c), (a, s) in zip(ticks, plain_models.rule_table(votes)):
             want.add((run, host, tick, *c, a, s))
     rows = detect.poll_cadence_decisions(spark, src).toPandas()
     rows["tick"] = rows["tick"].astype("datetime64[us]").astype("int64")
