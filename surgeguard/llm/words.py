@@ -51,7 +51,7 @@ def words(data: np.ndarray, begins: np.ndarray, lower: bool = True) -> Words:
     edges = np.flatnonzero(np.diff(inside.view(np.int8), prepend=0, append=0))
     start, end = edges[::2], edges[1::2]
     if len(start):
-        place = np.arange(len(data)) - np.repeat(np.concatenate([[0], start[1:]]), np.diff([0, *start[1:], len(data)]))
+        place = np.arange(len(data)) - np.repeat(start, np.diff([0, *start[1:], len(data)]))
         values = _BY_BYTE[_LOWER[data] if lower else data] * _BY_PLACE[place & 4095]
         values[~inside] = 0
         hashes = mixed(np.add.reduceat(values, start) + (end - start).astype(np.uint64))

@@ -55,6 +55,15 @@ def test_near_copies_equal_a_plain_join(spark):
     assert near_copies.near_copies(docs.limit(0)).count() == 0
 
 
+def test_copies_are_linked_whatever_stands_before_them(spark):
+    text = "one two three four five six"
+    parts = [[(1, None), (2, text)], [(3, " \n" + text)], [(4, ""), (5, " "), (6, text)], [(7, "other"), (8, text)]]
+    frames = [spark.createDataFrame(p, "doc_id long, text string").coalesce(1) for p in parts]
+    docs = frames[0].union(frames[1]).union(frames[2]).union(frames[3])
+    got = {tuple(r) for r in near_copies.near_copies(docs).collect()}
+    assert got == {(i, 2, 2) for i in (2, 3, 6, 8)} | {(1, 0, 1), (4, 0, 4), (5, 0, 5), (7, 1, 7)}
+
+
 @pytest.mark.parametrize("length", [40, 400])
 def test_repeated_passages_equal_a_plain_count(spark, length):
     rng = random.Random(4)
