@@ -13,7 +13,7 @@ break.  Null, empty and text-free pages give an empty text.
 from __future__ import annotations
 
 import re
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from html.parser import HTMLParser
 from math import exp, log1p
 
@@ -45,6 +45,7 @@ BAD_NAMES = set(
 TAG_GROUPS = [{"article", "main"}, {"nav", "menu"}, {"header"}, {"footer"}, {"aside"}, {"form", "fieldset", "button", "label", "legend", "dialog"}, {"h1"}, {"h2", "h3", "h4", "h5", "h6"}, {"p", "blockquote", "pre"}, {"li", "td", "th", "dd", "dt"}, {"div"}, {"section"}]
 WIDTH = len(TAG_GROUPS) + 8
 _NAME = re.compile(r"[a-z]+")
+_LONG_NUMBER = re.compile(r"&#([0-9]{9,})")
 
 
 class Page(HTMLParser):
@@ -52,13 +53,28 @@ class Page(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.parent, self.tags, self.names, self.labels = [-1], ["html"], [set()], [None]
+        self.parent, self.tags, self.names, self.parts = [-1], ["html"], [set()], [None]
         self.open: list[tuple[str, int]] = [("html", 0)]
         self.silent, self.links = 0, 0
         self.runs: list[tuple[int, list[str]]] = []
         self.broken = True
         self.linked = [0]
 
+    @cached_property
+    def labels(self) -> list[int | None]:
+        """Each node's ``data-part`` or else its parent's; only labelled pages have numbers there."""
+        labels: list[int | None] = [None]
+        for parent, part in zip(self.parent[1:], self.parts[1:]):
+            labels.append(int(part) if part else labels[parent])
+        return labels
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Sections of an unknown kind are comments up to the next ``>``."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.parse_bogus_comment(i, report)
+
     def handle_starttag(self, tag: str, attrs) -> None:
         if tag in INLINE:
             if tag == "br":
@@ -75,11 +91,11 @@ class Page(HTMLParser):
         names = set(_NAME.findall(re.sub(r"([a-z])([A-Z])", r"\1 \2", " ".join(given.get(k) or "" for k in ("class", "id", "role"))).lower()))
         if "hidden" in given or given.get("aria-hidden") == "true" or "display:none" in (given.get("style") or "").replace(" ", ""):
             names.add("hidden")
-        parent, label = self.open[-1][1], given.get("data-part")
+        parent = self.open[-1][1]
         self.parent.append(parent)
         self.tags.append(tag)
         self.names.append(names)
-        self.labels.append(int(label) if label else self.labels[parent])
+        self.parts.append(given.get("data-part"))
         self.linked.append(0)
         self.open.append((tag, len(self.parent) - 1))
         self.silent += tag in SILENT
@@ -129,7 +145,8 @@ class Page(HTMLParser):
 def parse(html: str) -> tuple[Page, list[tuple[int, str]]]:
     """The page's nodes, and its blocks of text with the node of each."""
     page = Page()
-    page.feed(html)
+    # Python reads no number of thousands of digits; eight are beyond any character.
+    page.feed(_LONG_NUMBER.sub(lambda m: "&#" + (m[1].lstrip("0")[:8] or "0"), html))
     page.close()
     blocks = [(node, " ".join("".join(parts).split())) for node, parts in page.runs]
     return page, [(node, text) for node, text in blocks if text]

@@ -51,3 +51,14 @@ def test_text_of_pages():
     assert right >= 90
     page = "<nav><a href=/>Home</a></nav><article><h1>A &amp; b</h1><p>One <b>two</b>\n three<p>Four<div class=ad>Buy</div></article><footer>End</footer>"
     assert model.text(page) == "A & b\nOne two three\nFour" and model.text("") == "" and model.text("plain") == "plain"
+
+
+def test_odd_pages_keep_their_text():
+    # Pages made up for the test, with deliberately odd or missing tags.
+    model = page_text.default_model()
+    body = "<article><h1>A title</h1><p>One two three.</p></article>"
+    want = "A title\nOne two three."
+    assert model.text(body.replace("<p>", "<p data-part=intro>")) == want
+    for odd in ("<![foo bar]>", "<![ x]>", "<![>", "<![if !IE]><![endif]>", "<![CDATA[ x ]]>"):
+        assert model.text(body.replace("<p>", odd + "<p>")) == want, odd
+    assert model.text(body.replace("One", f"&#{'0' * 5000}65; &#{'9' * 5000};")) == "A title\nA \ufffd two three."
