@@ -31,6 +31,8 @@ INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i i
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose text is never shown as text.
 SILENT = set("head script style noscript template title svg math iframe object video audio canvas textarea select datalist".split())
+# Elements that can stand in a head; any other one, or text, ends it.
+IN_HEAD = set("html head title base basefont bgsound link meta style script noscript noframes template".split())
 # Elements that end an open element of the second set, if there is one nearer than a container.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 HOLDERS = {"ul", "ol", "dl", "table", "tbody", "thead", "tfoot", "menu", "select"}
@@ -75,7 +77,19 @@ class Page(HTMLParser):
         except AssertionError:
             return self.parse_bogus_comment(i, report)
 
+    def end_head(self, anywhere: bool) -> None:
+        """Close a head whose end tag was left out, also around open elements if ``anywhere``."""
+        for i in range(len(self.open) - 1, 0, -1):
+            if self.open[i][0] == "head":
+                self.close_from(i)
+                self.broken = True
+                return
+            if not anywhere:
+                return
+
     def handle_starttag(self, tag: str, attrs) -> None:
+        if self.silent and tag not in IN_HEAD:
+            self.end_head(tag == "body")
         if tag in INLINE:
             if tag == "br":
                 self.handle_data(" ")
@@ -131,6 +145,8 @@ class Page(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.silent and data.strip():
+            self.end_head(False)
         if self.silent:
             return
         node = self.open[-1][1]

@@ -58,7 +58,11 @@ def test_odd_pages_keep_their_text():
     model = page_text.default_model()
     body = "<article><h1>A title</h1><p>One two three.</p></article>"
     want = "A title\nOne two three."
+    assert model.text(f"<head><title>T</title></head><body>{body}") == want
+    for start in ("<head><title>T</title><body>", "<head><title>T</title>", "<head><noscript><img src=a></noscript><meta charset=utf-8>\n<body>", "<head><title>T<body>"):
+        assert model.text(start + body) == want, start
     assert model.text(body.replace("<p>", "<p data-part=intro>")) == want
     for odd in ("<![foo bar]>", "<![ x]>", "<![>", "<![if !IE]><![endif]>", "<![CDATA[ x ]]>"):
         assert model.text(body.replace("<p>", odd + "<p>")) == want, odd
     assert model.text(body.replace("One", f"&#{'0' * 5000}65; &#{'9' * 5000};")) == "A title\nA \ufffd two three."
+    assert page_text.parse("<head>\n<title>T</title> Text <b>here</b>")[1] == [(0, "Text here")]
