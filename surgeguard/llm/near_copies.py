@@ -199,12 +199,15 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row of each group of near copies, the one with the smallest id, and all rows without a partner.
 
-    An id stands for one document: of rows with the same id, one stays.  Rows
-    without an id cannot be told apart and all stay.
+    Rows are told apart by id and text: different texts under one id, or without
+    an id, are judged each for itself, and of rows equal in both one stays.  A
+    row without an id stands for its group only if no copy has one.
     """
-    found = near_copies(docs, id_col, text_col)
-    first = found.where(F.col(id_col) == F.col("component_id")).select(id_col).distinct()
-    return docs.join(first, id_col, "left_semi").dropDuplicates([id_col]).union(docs.where(F.col(id_col).isNull()))
+    row = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
+    keyed = docs.withColumn("__row", row)
+    found = near_copies(keyed, "__row", text_col)
+    first = found.where(F.col("__row") == F.col("component_id")).select("__row").distinct()
+    return keyed.join(first, "__row", "left_semi").dropDuplicates(["__row"]).drop("__row")
 
 
 def corpus_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,6 +64,14 @@ def test_copies_are_linked_whatever_stands_before_them(spark):
     assert got == {(i, 2, 2) for i in (2, 3, 6, 8)} | {(1, 0, 1), (4, 0, 4), (5, 0, 5), (7, 1, 7)}
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    a, b, c = "one two three four five six", "red green blue white black", "north east south west"
+    rows = [(1, a), (1, b), (1, b), (2, a.upper()), (None, a), (None, c), (None, c + " "), (3, None), (4, ""), (5, " ")]
+    kept = near_copies.one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    got = collections.Counter((r["doc_id"], r["text"] and r["text"].rstrip()) for r in kept)
+    assert got == collections.Counter([(1, a), (1, b), (None, c), (3, None), (4, ""), (5, "")])
+
+
 @pytest.mark.parametrize("length", [40, 400])
 def test_repeated_passages_equal_a_plain_count(spark, length):
     rng = random.Random(4)
