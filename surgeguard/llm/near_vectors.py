@@ -3,7 +3,9 @@
 Equal vectors of a label are one class.  The classes of each label are dealt to
 shards of bounded size, each with a graph of its own, and every class is looked
 up in every shard of its label.  On a sample of its lookups each search is
-audited against a full comparison; the beam doubles until the audit passes.
+audited against a full comparison, by the nearest classes where the sample has
+no links; the beam doubles until the audit passes.  Where the widest beam fails
+too, the two shards are compared in full.
 Cosines are verified in double precision, and linked classes are united.
 
 Vectors that are null, empty or zero, or hold nulls or non-finite numbers, and
@@ -12,13 +14,15 @@ vectors without a label are linked with nothing.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surgeguard.llm.components import components
-from surgeguard.llm.small_world import SmallWorld
+from surgeguard.llm.small_world import SLICE, SmallWorld
 from surgeguard.llm.texts import read, stored
 
 COSINE = 0.93
@@ -26,6 +30,8 @@ COSINE = 0.93
 SHARD = 8192
 #: Lookups audited per pair of shards, and the share of their links that must be found.
 AUDITED, RECALL = 64, 0.99
+#: The widest beam; a full comparison costs less than a wider one.
+WIDEST = 256
 
 
 def packed_shard(rows: pd.DataFrame) -> pd.DataFrame:
@@ -40,6 +46,27 @@ def packed_shard(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"space": rows["space"].iloc[:1], "shard": rows["shard"].iloc[:1], "width": [unit.shape[1]], "nodes": [rows["node"].to_numpy(np.int64).tobytes()], "copies": [rows["copies"].to_numpy(np.int64).tobytes()], "vectors": [unit.tobytes()], "graph": [payload]})
 
 
+def passing_beam(graph: SmallWorld, near: np.ndarray, asked: np.ndarray, least: float) -> tuple[int, float] | None:
+    """The first beam and slack that find what ``near``, the true similarities of ``asked``, has to be found."""
+    truth, nearest = near >= least, near.max(1)
+    beam, slack = 64, 0.02
+    while beam <= min(WIDEST, near.shape[1]):
+        if truth.any():
+            recall = sum(int(t[f].sum()) for t, f in zip(truth, graph.within(asked, least, beam, slack))) / truth.sum()
+        else:
+            recall = np.mean([n[f[f >= 0]].max(initial=-2) >= best - 1e-6 for n, f, best in zip(near, graph.nearest(asked.astype(np.float32), beam)[0], nearest)])
+        if recall >= RECALL:
+            return beam, slack
+        beam, slack = 2 * beam, slack + 0.02
+    return None
+
+
+def compared(unit: np.ndarray, asked: np.ndarray, least: float) -> Iterator[np.ndarray]:
+    """For each asked vector, all nodes with similarity ``least`` or so, block by block."""
+    for a in range(0, len(asked), SLICE):
+        yield from map(np.flatnonzero, asked[a : a + SLICE] @ unit.T >= least - 1e-9)
+
+
 def looked_up(rows: pd.DataFrame, least: float) -> pd.DataFrame:
     """Links of one shard's classes in another shard: their number, and edges that join the same classes."""
     import pickle
@@ -51,15 +78,12 @@ def looked_up(rows: pd.DataFrame, least: float) -> pd.DataFrame:
     graph.layers, graph.top = pickle.loads(row["graph"])
     nodes, copies, own = (np.frombuffer(row[c], np.int64) for c in ("nodes", "copies", "asking"))
     sample = np.unique(np.linspace(0, len(asked) - 1, min(AUDITED, len(asked))).astype(int))
-    truth = asked[sample] @ unit.T >= least
-    beam, slack = 64, 0.02
-    while beam < 2 * len(unit):
-        tried = graph.within(asked[sample], least, beam, slack)
-        if sum(int(t[f].sum()) for t, f in zip(truth, tried)) >= RECALL * truth.sum():
-            break
-        beam, slack = 2 * beam, slack + 0.02
+    near = asked[sample] @ unit.T
+    near[own[sample][:, None] == nodes] = -2  # a class always finds itself
+    passing = passing_beam(graph, near, asked[sample], least)
+    candidates = graph.within(asked, least, *passing) if passing else compared(unit, asked, least)
     n_links, edges, joined = np.zeros(len(own), np.int64), [], np.arange(len(nodes))
-    for i, found in enumerate(graph.within(asked, least, min(beam, len(unit)), slack)):
+    for i, found in enumerate(candidates):
         found = found[(unit[found] @ asked[i] >= least) & (nodes[found] != own[i])]
         if len(found):
             n_links[i] = copies[found].sum()

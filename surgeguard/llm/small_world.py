@@ -119,6 +119,10 @@ class SmallWorld:
             start = np.where(entered[start], start, inside[0])
         return start
 
+    def nearest(self, asked: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ``beam`` nearest nodes that the search finds for each asked vector, and their similarities."""
+        return best_first(self.vectors, self.layers[-1], asked, self.enter(asked, self.layers[:-1]), beam)
+
     def within(self, asked: np.ndarray, least: float, beam: int, slack: float) -> list[np.ndarray]:
         """For each asked vector, the nodes found with similarity ``least`` or more.
 
@@ -128,7 +132,7 @@ class SmallWorld:
         out = []
         for a in range(0, len(asked), SLICE):
             some = asked[a : a + SLICE].astype(np.float32)
-            nodes, near = best_first(self.vectors, self.layers[-1], some, self.enter(some, self.layers[:-1]), beam)
+            nodes, near = self.nearest(some, beam)
             for q, found, sims in zip(some, nodes, near):
                 hits = np.unique(found[sims >= least - slack])
                 if not len(hits):

@@ -6,10 +6,12 @@ All rows are made up for the tests.
 from __future__ import annotations
 
 import collections
+import pickle
 import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from surgeguard.llm import decontamination, near_copies, near_vectors, repeated_passages
@@ -111,6 +113,17 @@ def test_the_graph_finds_nearly_all_links():
     assert sum(truth[i][f].sum() for i, f in enumerate(found)) >= 0.99 * truth.sum()
 
 
+def test_a_rare_link_is_found_where_the_graph_fails():
+    rng = np.random.default_rng(3)
+    x, y = rng.normal(size=(2, 600, 16))
+    y[5] = x[7]  # the only link, and not among the audited lookups
+    one, other = (near_vectors.packed_shard(pd.DataFrame({"space": 1, "shard": k, "node": np.arange(600) + 1000 * k, "copies": 1, "vector": list(v)})) for k, v in enumerate((x, y)))
+    layers, top = pickle.loads(one["graph"][0])
+    one["graph"] = [pickle.dumps(([np.full_like(links, -1) for links in layers], top[top != 7]))]
+    got = near_vectors.looked_up(one.assign(asking=other["nodes"], asked=other["vectors"]), 0.93)
+    assert {tuple(r) for r in got.to_numpy().tolist()} == {(1005, 1005, 1), (1005, 7, 0)}
+
+
 def test_benchmark_passages_equal_a_plain_search(spark):
     docs = [(1, "a b c d e f g h i j k l m n o"), (1, "a b c d e f g h i j k l m n o"), (None, "x The Cat sat. y cat SAT"), (2, None), (3, ""), (4, "b c"), (5, "É b c d e f g h i j k l m z cat"), (6, "word " * 4000)]
     items = [("p", "a b c d e f g h i j k l m"), ("q", "cat sat"), ("q2", "Cat-Sat"), ("r", None), ("s", ""), ("t", "word " * 20), ("u", "É")]
