@@ -4,7 +4,7 @@ Two equal strings of ``LENGTH`` bytes have their smallest gram hash at the same
 place, so they share that hash.  Neighbouring strings with one smallest gram
 form a stretch, and stretches are dealt to shards by that gram: all occurrences
 of a string meet in one shard.  There the stretches' suffixes are sorted by
-external induced sorting, and strings whose common prefix with a neighbour in
+induced sorting in memory, and strings whose common prefix with a neighbour in
 order is ``LENGTH`` bytes long are repeated.  Stretches with equal bytes are
 sorted once and carry their number.
 

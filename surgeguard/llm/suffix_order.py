@@ -1,8 +1,9 @@
-"""Suffix order of a byte string by external induced sorting.
+"""Suffix order of a byte string by induced sorting.
 
 The order of a sparse set of suffixes, those where the text turns from falling
 to rising, induces the order of all others in two sweeps over buckets of first
-bytes.  The buckets are queues that move to disk when they outgrow memory.  The
+bytes.  The buckets are queues that move to disk when they outgrow memory; the
+text and its order stay in memory.  The
 sparse suffixes are put in order by naming the strings between them, which one
 more induction sorts, and ordering the much shorter string of names.
 """
