@@ -15,7 +15,6 @@ byte by byte, have no tokens.
 
 from __future__ import annotations
 
-from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, reduce
@@ -28,8 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
-from surgeguard.llm.bpe import PieceTable, codec, id_lists, vocabulary_path
-from surgeguard.llm.texts import map_texts, read, slices, stored
+from surgeguard.llm.bpe import PIECES, pair_key, vocabulary, vocabulary_path
+from surgeguard.llm.texts import map_texts, read, stored
 
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 #: Characters from which a text is encoded in parts, and those of a part.
@@ -38,13 +37,13 @@ PART = 1 << 16
 FAN = 16
 #: Linked id pairs whose counts every task holds; the counts of the others are joined.
 COMMON_PAIRS = 1_000_000
-#: Pairs gathered before their counts are passed on.
-PAIRS_AT_ONCE = 4_000_000
-
 #: Room for the ids of a vocabulary.
 IDS = 1 << 17
 
-TOKENS = StructType([StructField(c, ArrayType(IntegerType())) for c in ("a", "b", "a_sizes", "b_sizes")])
+#: What can be asked of a text: its ids, the number of them in each group, the groups as
+#: text, the linked id pairs with the times they are linked, and counts.
+INTS, LONGS = ArrayType(IntegerType()), ArrayType(LongType())
+ASKED = {"a": INTS, "b": INTS, "a_sizes": INTS, "b_sizes": INTS, "groups": StringType(), "pairs": LONGS, "times": LONGS, "n_a": LongType(), "n_b": LongType(), "n_groups": LongType()}
 FRAGMENT = "key long, part long, same boolean, a array<int>, a_ends array<long>, b array<int>, b_ends array<long>, cuts array<long>"
 
 
@@ -55,12 +54,17 @@ class ByteTokens:
     ends = regex.compile(r"(?<=\p{L})(?!\p{L})|(?<=\p{N})(?!\p{N})")
 
     def __init__(self, path: str):
-        self.codec = codec(path)
-        self.bytes = self.codec.vocab.strings
-        self.sizes = np.array([len(s) for s in self.bytes])
+        from tiktoken import Encoding
+
+        known = vocabulary(path)
+        if known.made != sorted(known.made):
+            raise ValueError("the vocabulary's ids must follow the order of its merges")
+        self.bytes = known.strings
+        ranks = {s: i for i, s in enumerate(self.bytes) if i not in known.special.values()}
+        self.model = Encoding(path, pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self.codec.table.__getitem__, self.codec.vocab.pieces.findall(text))), np.int32)
+        return np.array(self.model.encode_ordinary(text), np.int32)
 
     def cut(self, text: str, at: int) -> int:
         """The first place from ``at`` on where no token goes across."""
@@ -71,8 +75,6 @@ class ByteTokens:
 class PieceTokens:
     """Tokens of a sentence-piece vocabulary, without the space it adds to texts."""
 
-    words = regex.compile(" *[^ ]+| +")
-
     def __init__(self, path: str):
         from sentencepiece import SentencePieceProcessor
 
@@ -80,18 +82,13 @@ class PieceTokens:
         ids = range(self.model.get_piece_size())
         pieces = [self.model.id_to_piece(i).replace("▁", " ") for i in ids]
         self.bytes = [bytes([int(p[3:5], 16)]) if self.model.is_byte(i) else p.encode() for i, p in zip(ids, pieces)]
-        self.sizes = np.array([len(s) for s in self.bytes])
         #: Characters that stand side by side in some piece; all others are always parted.
         self.beside = {p[i : i + 2] for k, p in zip(ids, pieces) if not self.model.is_byte(k) for i in range(len(p) - 1)}
-        self.table = PieceTable(self._word)
         self.added = len(self.model.encode("\n"))
 
-    def _word(self, word: str) -> bytes:
-        # A line break joins with nothing, so it keeps the added space away from the word.
-        return array("i", self.model.encode("\n" + word)[self.added :]).tobytes()
-
     def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self.table.__getitem__, self.words.findall(text))), np.int32)
+        # A line break joins with nothing, so it keeps the added space away from the text.
+        return np.array(self.model.encode("\n" + text)[self.added :], np.int32)
 
     def cut(self, text: str, at: int) -> int:
         while 0 < at < len(text) and text[at - 1 : at + 1] in self.beside:
@@ -129,40 +126,57 @@ class Fragment:
         pairs = [(getattr(self, c), getattr(other, c)) for c in ("a", "a_ends", "b", "b_ends")]
         return Fragment(*map(np.concatenate, pairs), np.concatenate([self.cuts, new, other.cuts]))
 
-    def sizes(self) -> tuple[np.ndarray, np.ndarray]:
-        """Number of tokens in each group, of a text that is whole."""
-        return tuple(np.diff(np.searchsorted(ends, self.cuts, "right"), prepend=0).astype(np.int32) for ends in (self.a_ends, self.b_ends))
 
+def encoded(tokens: ByteTokens | PieceTokens, text: str, start: int = 0) -> tuple[np.ndarray, np.ndarray] | None:
+    """The text's ids and the bytes at which they end, or None if their bytes are not the text's."""
+    ids = tokens.encode(text)
+    strings = list(map(tokens.bytes.__getitem__, ids.tolist()))
+    return (ids, start + np.cumsum(list(map(len, strings)), dtype=np.int64)) if b"".join(strings) == text.encode() else None
 
-def fragment(a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray, a_start: int = 0, b_start: int = 0) -> Fragment:
-    """The fragment of a part's tokens, given their sizes in bytes and where the part begins for either vocabulary."""
-    a_ends, b_ends = a_start + np.cumsum(a_sizes, dtype=np.int64), b_start + np.cumsum(b_sizes, dtype=np.int64)
-    return Fragment(a, a_ends, b, b_ends, np.intersect1d(a_ends, b_ends, assume_unique=True))
 
+def fragment(one: ByteTokens, two: PieceTokens, a_text: str, b_text: str, a_start: int = 0, b_start: int = 0) -> Fragment | None:
+    """The fragment of a part of a text, which may begin and end at different places for either vocabulary."""
+    a, b = encoded(one, a_text, a_start), encoded(two, b_text, b_start)
+    return Fragment(*a, *b, np.intersect1d(a[1], b[1], assume_unique=True)) if a and b else None
 
-def encoded(tokens: ByteTokens | PieceTokens, text: str) -> np.ndarray | None:
-    """The text's ids, or None if their bytes are not the text's."""
-    ids = tokens.encode(text)
-    return ids if b"".join(map(tokens.bytes.__getitem__, ids.tolist())) == text.encode() else None
 
+@lru_cache(maxsize=1)
+def written() -> list[bytes]:
+    """Ids as text: those of the first vocabulary, the last of a group, and the same for the second."""
+    return [b"%d" % i + after for after in (b",", b"|", b",", b";") for i in range(IDS)]
 
-NONE = np.empty(0, np.int32)
 
+def answers(whole: Fragment | None, asked: list[str]) -> list:
+    """What is ``asked`` of a whole text."""
+    if whole is None:
+        return ["" if name == "groups" else 0 if name.startswith("n_") else [] for name in asked]
+    a_sizes, b_sizes = (np.diff(np.searchsorted(ends, whole.cuts, "right"), prepend=0) for ends in (whole.a_ends, whole.b_ends))
+    found = {"a": whole.a, "b": whole.b, "a_sizes": a_sizes, "b_sizes": b_sizes, "n_a": len(whole.a), "n_b": len(whole.b), "n_groups": len(whole.cuts)}
+    if "groups" in asked:
+        a_last, b_last = np.cumsum(a_sizes), np.cumsum(b_sizes)
+        codes, a, b = np.empty(len(whole.a) + len(whole.b), np.int64), whole.a.astype(np.int64), whole.b + np.int64(2 * IDS)
+        a[a_last - 1] += IDS
+        b[b_last - 1] += IDS
+        codes[np.arange(len(a)) + np.repeat(b_last - b_sizes, a_sizes)] = a
+        codes[np.arange(len(b)) + np.repeat(a_last, b_sizes)] = b
+        found["groups"] = b"".join(map(written().__getitem__, codes.tolist()))[:-1].decode()
+    if "pairs" in asked or "times" in asked:
+        found["pairs"], found["times"] = links(whole.a, whole.b, a_sizes, b_sizes)
+    return [found[name] for name in asked]
 
-def short_texts(docs: DataFrame, keep: list[str], a_path: str, b_path: str) -> DataFrame:
-    """Columns ``keep`` and the aligned tokens of texts that are encoded whole."""
 
-    def make():
-        one, two = both(a_path, b_path)
+def answer_type(asked: list[str]) -> StructType:
+    return StructType([StructField(name, ASKED[name]) for name in asked])
 
-        def aligned(text: str) -> list[np.ndarray]:
-            a = encoded(one, " " + text) if text else None
-            b = encoded(two, " " + text) if a is not None else None
-            return [a, b, *fragment(a, b, one.sizes[a], two.sizes[b]).sizes()] if b is not None else [NONE] * 4
 
-        return lambda texts: [id_lists(list(c)) for c in zip(*map(aligned, texts))]
+def short_texts(docs: DataFrame, keep: list[str], asked: list[str], a_path: str, b_path: str) -> DataFrame:
+    """Columns ``keep`` and the answers for texts that are encoded whole."""
 
-    return map_texts(docs, "text", keep, make, TOKENS)
+    def make():
+        vocabularies = both(a_path, b_path)
+        return lambda texts: [list(c) for c in zip(*(answers(fragment(*vocabularies, " " + t, " " + t) if t else None, asked) for t in texts))]
+
+    return map_texts(docs, "text", keep, make, answer_type(asked))
 
 
 def parts_of(text: str, one: ByteTokens, two: PieceTokens, part: int) -> Iterator[tuple[str, str, int, int]]:
@@ -175,9 +189,10 @@ def parts_of(text: str, one: ByteTokens, two: PieceTokens, part: int) -> Iterato
         a, b = a_end, b_end
 
 
-def long_texts(docs: DataFrame, keep: list[str], a_path: str, b_path: str, part: int) -> DataFrame:
+def long_texts(docs: DataFrame, keep: list[str], asked: list[str], a_path: str, b_path: str, part: int) -> DataFrame:
     """The same for texts that are encoded in parts of about ``part`` characters."""
     rows = stored(docs.withColumn("key", F.monotonically_increasing_id()), "long-texts")  # written, so keys don't change
+    names = list(Fragment.__annotations__)
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -186,23 +201,20 @@ def long_texts(docs: DataFrame, keep: list[str], a_path: str, b_path: str, part:
                 yield pd.DataFrame(found, columns=["key", "part", "a_text", "b_text", "a_start", "b_start"])
 
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        one, two = both(a_path, b_path)
+        nothing = Fragment(*[np.empty(0, np.int64)] * 5)
         for frame in frames:
-            for row in frame.itertuples():
-                a, b = encoded(one, row.a_text), encoded(two, row.b_text)
-                same = a is not None and b is not None
-                made = fragment(a, b, one.sizes[a], two.sizes[b], row.a_start, row.b_start) if same else fragment(*[NONE] * 4)
-                yield pd.DataFrame([{"key": row.key, "part": row.part, "same": same, **vars(made)}])
+            for key, n, *texts in frame.itertuples(index=False):
+                made = fragment(*both(a_path, b_path), *texts)
+                yield pd.DataFrame([{"key": key, "part": n, "same": made is not None, **vars(made or nothing)}])
 
     def join(frame: pd.DataFrame) -> pd.DataFrame:
-        made = [Fragment(*f) for f in frame.sort_values("part")[list(Fragment.__annotations__)].itertuples(index=False)]
+        made = [Fragment(*f) for f in frame.sort_values("part")[names].itertuples(index=False)]
         return pd.DataFrame([{"key": frame["key"].iloc[0], "part": frame["part"].min() // FAN, "same": frame["same"].all(), **vars(reduce(Fragment.__add__, made))}])
 
-    def close(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def answer(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for row in frame.itertuples():
-                a_sizes, b_sizes = Fragment(row.a, row.a_ends, row.b, row.b_ends, row.cuts).sizes()
-                yield pd.DataFrame([{"key": row.key, "a": row.a, "b": row.b, "a_sizes": a_sizes, "b_sizes": b_sizes} if row.same else {"key": row.key, **dict.fromkeys(TOKENS.names, NONE)}])
+            for key, same, *made in frame[["key", "same", *names]].itertuples(index=False):
+                yield pd.DataFrame([dict(zip(["key", *asked], [key, *answers(Fragment(*made) if same else None, asked)]))])
 
     texts = rows.select("key", "text").mapInPandas(cut, "key long, part long, a_text string, b_text string, a_start long, b_start long")
     fragments = texts.repartition("key", "part").mapInPandas(encode, FRAGMENT)
@@ -210,15 +222,15 @@ def long_texts(docs: DataFrame, keep: list[str], a_path: str, b_path: str, part:
     while longest > part:  # one round more than needed at most
         fragments = fragments.groupBy("key", F.expr(f"part div {FAN}").alias("group")).applyInPandas(join, FRAGMENT)
         longest //= FAN
-    aligned = fragments.mapInPandas(close, StructType([StructField("key", LongType()), *TOKENS.fields]))
-    return rows.select("key", *keep).join(aligned, "key").select(*keep, *TOKENS.names)
+    found = stored(fragments, "text-fragments").mapInPandas(answer, StructType([StructField("key", LongType()), *answer_type(asked)]))
+    return rows.select("key", *keep).join(found, "key").select(*keep, *asked)
 
 
-def aligned_tokens(docs: DataFrame, keep: list[str], a_path: str, b_path: str, text_col: str = "text", part: int = PART) -> DataFrame:
-    """Columns ``keep``, the ids ``a`` and ``b`` of each text, and how many of them each group has."""
+def aligned_tokens(docs: DataFrame, keep: list[str], asked: list[str], a_path: str, b_path: str, text_col: str = "text", part: int = PART) -> DataFrame:
+    """Columns ``keep`` of every row, and those ``asked`` for, by the names in ``ASKED``."""
     rows = docs.select(*keep, F.col(text_col).cast("string").alias("text"))
     is_long = F.coalesce(F.length("text") > part, F.lit(False))
-    return short_texts(rows.where(~is_long), keep, a_path, b_path).union(long_texts(rows.where(is_long), keep, a_path, b_path, part))
+    return short_texts(rows.where(~is_long), keep, asked, a_path, b_path).union(long_texts(rows.where(is_long), keep, asked, a_path, b_path, part))
 
 
 def links(a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -226,7 +238,7 @@ def links(a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray
 
     Large groups are counted by their different ids, so that their pairs are never listed.
     """
-    a, b = a.astype(np.int64) << 20, b.astype(np.int64)
+    a, b = pair_key(a.astype(np.int64), 0), b.astype(np.int64)
     products = a_sizes.astype(np.int64) * b_sizes
     large = products > 4096
     n = np.where(large, 0, b_sizes)
@@ -245,35 +257,10 @@ def links(a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray
     return pairs, np.bincount(back, np.concatenate(counts)).astype(np.int64)
 
 
-def token_arrays(batch: pa.RecordBatch) -> Iterator[list[np.ndarray]]:
-    """The token columns of each row, which are the batch's last four."""
-    columns = [(c.offsets.to_numpy(), c.values.to_numpy()) for c in batch.columns[-4:]]
-    for i in range(len(batch)):
-        yield [values[at[i] : at[i + 1]] for at, values in columns]
-
-
 def pair_counts(aligned: DataFrame) -> DataFrame:
     """Each linked ``pair`` of ids, the documents ``n`` that hold it, and whether it is the ``top`` one of its first id."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-
-        def counted() -> pa.RecordBatch:
-            pairs, n = np.unique(np.concatenate(held), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n.astype(np.int64))], ["pair", "n"])
-
-        for batch in batches:
-            for row in token_arrays(batch):
-                held.append(links(*row)[0])
-                size += len(held[-1])
-                if size >= PAIRS_AT_ONCE:
-                    yield counted()
-                    held, size = [], 0
-        if size:
-            yield counted()
-
-    counts = aligned.select(*TOKENS.names).mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    counts = stored(counts, "pair-counts").withColumn("a", F.expr("pair >> 20"))
+    counts = stored(aligned.select(F.explode("pairs").alias("pair")).groupBy("pair").agg(F.count("*").alias("n")), "pair-counts")
+    counts = counts.withColumn("a", F.expr("pair >> 20"))
     most = counts.groupBy("a").agg(F.max("n").alias("most"))
     return stored(counts.join(most, "a").select("pair", "n", (F.col("n") == F.col("most")).alias("top")), "pair-tops")
 
@@ -291,78 +278,44 @@ def common_pairs(counts: DataFrame, most: int = COMMON_PAIRS) -> pd.DataFrame:
 
 
 def link_scores(aligned: DataFrame, row_col: str, most: int = COMMON_PAIRS) -> DataFrame:
-    """For each row: ``n_links``, links whose pair is its first id's ``n_best``, and the sum of the pairs' counts ``count_sum``.
+    """From ``pairs`` and ``times`` of each row: its ``n_links``, those whose pair is the first id's most usual
+    (``n_best``), and the sum of their pairs' counts over all rows (``count_sum``).
 
     Common pairs are looked up in the tasks.  Each of the others is in few
     documents, so these are joined without a crowded key.
     """
     counts = pair_counts(aligned)
     common = common_pairs(counts, most)
-    known, n, top = (common[c].to_numpy() for c in ("pair", "n", "top"))
+    known, n, top = (np.append(common[c].to_numpy(), last) for c, last in (("pair", -1), ("n", 0), ("top", False)))
+    names = ["row", "pair", "n_links", "n_best", "count_sum"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sums, rare, owner = [], [], []
-            for i, row in enumerate(token_arrays(batch)):
-                pairs, times = links(*row)
-                place = np.searchsorted(known, pairs)
-                place[place == len(known)] = 0
-                hit = known[place] == pairs if len(known) else np.zeros(len(pairs), bool)
-                place, found = place[hit], times[hit]
-                sums.append((times.sum(), found[top[place]].sum(), (found * n[place]).sum()))
-                rare.append((pairs[~hit], times[~hit]))
-                owner.append(np.full(len(rare[-1][0]), i))
-            if not sums:
-                continue
-            owner, nothing = np.concatenate(owner), pa.nulls(len(batch), pa.int64())
-            rows = batch.column(0)
-            yield pa.RecordBatch.from_arrays([rows, nothing, *(pa.array(np.array(c, np.int64)) for c in zip(*sums))], names)
-            if len(owner):
-                pairs, times = (pa.array(np.concatenate(c).astype(np.int64)) for c in zip(*rare))
-                none = pa.nulls(len(owner), pa.int64())
-                yield pa.RecordBatch.from_arrays([rows.take(pa.array(owner)), pairs, times, none, none], names)
-
-    names = ["row", "pair", "n_links", "n_best", "count_sum"]
-    looked = stored(aligned.select(F.col(row_col).cast("long").alias("row"), *TOKENS.names).mapInArrow(run, ", ".join(f"{c} long" for c in names)), "link-scores")
+            rows, sizes = batch.column(0), batch.column(1).value_lengths().to_numpy(zero_copy_only=False)
+            pairs, times = (batch.column(i).flatten().to_numpy() for i in (1, 2))
+            place = np.searchsorted(known[:-1], pairs)
+            place[known[place] != pairs] = len(known) - 1
+            ends = np.cumsum(sizes)
+            sums = [np.concatenate([[0], np.cumsum(v)]) for v in (times, times * top[place], times * n[place])]
+            yield pa.RecordBatch.from_arrays([rows, pa.nulls(len(batch), pa.int64()), *(pa.array((v[ends] - v[ends - sizes]).astype(np.int64)) for v in sums)], names)
+            rare = np.flatnonzero(place == len(known) - 1)
+            nothing = pa.nulls(len(rare), pa.int64())
+            yield pa.RecordBatch.from_arrays([rows.take(pa.array(np.repeat(np.arange(len(batch)), sizes)[rare])), pa.array(pairs[rare]), pa.array(times[rare]), nothing, nothing], names)
+
+    looked = aligned.select(F.col(row_col).cast("long").alias("row"), "pairs", "times").mapInArrow(run, ", ".join(f"{c} long" for c in names))
+    looked = stored(looked, "link-scores")
     rare = looked.where("pair is not null").join(counts, "pair")
     rare = rare.groupBy("row").agg(F.sum(F.when(F.col("top"), F.col("n_links")).otherwise(0)).alias("more_best"), F.sum(F.col("n_links") * F.col("n")).alias("more"))
-    both_ = looked.where("pair is null").join(rare, "row", "left")
     plus = [(F.col(c) + F.coalesce(more, F.lit(0))).alias(c) for c, more in (("n_best", "more_best"), ("count_sum", "more"))]
-    return both_.select(F.col("row").alias(row_col), "n_links", *plus)
-
-
-def with_groups_written(aligned: DataFrame) -> DataFrame:
-    """Adds ``groups``: ids joined by commas, ``|`` between the vocabularies and ``;`` between groups."""
-    schema = StructType([*aligned.schema.fields, StructField("groups", StringType())])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        written = [b"%d" % i + after for after in (b",", b"|", b",", b";") for i in range(IDS)]
-
-        def text(a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> str:
-            a_last, b_last = np.cumsum(a_sizes), np.cumsum(b_sizes)
-            codes = np.empty(len(a) + len(b), np.int64)
-            a, b = a.astype(np.int64), b + np.int64(2 * IDS)
-            a[a_last - 1] += IDS
-            b[b_last - 1] += IDS
-            codes[np.arange(len(a)) + np.repeat(b_last - b_sizes, a_sizes)] = a
-            codes[np.arange(len(b)) + np.repeat(a_last, b_sizes)] = b
-            return b"".join(map(written.__getitem__, codes.tolist()))[:-1].decode()
-
-        for batch in batches:
-            sizes = [sum(map(len, row[:2])) for row in token_arrays(batch)]
-            for start, end in slices([range(n) for n in sizes]):
-                some = batch.slice(start, end - start)
-                yield pa.RecordBatch.from_arrays([*some.columns, pa.array([text(*row) for row in token_arrays(some)], pa.string())], schema.names)
-
-    return aligned.mapInArrow(run, schema)
+    return looked.where("pair is null").join(rare, "row", "left").select(F.col("row").alias(row_col), "n_links", *plus)
 
 
 def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """How a byte-level and a sentence-piece vocabulary cut each document, and how usual its links are in the corpus."""
     paths = vocabulary_path(folder=tokenizer_dir), vocabulary_path(PIECE_VOCABULARY, tokenizer_dir)
-    aligned = with_groups_written(aligned_tokens(read(spark, data_dir, "documents"), ["doc_id"], *paths))
-    digest = F.when(F.size("a") > 0, F.sha2("groups", 256)).otherwise("")
-    aligned = stored(aligned.select(F.monotonically_increasing_id().alias("row"), "doc_id", digest.alias("groups_sha256"), *TOKENS.names), "aligned-tokens")
-    sizes = [F.size(c).cast("long").alias(n) for c, n in (("a", "n_a"), ("b", "n_b"), ("a_sizes", "n_groups"))]
-    found = aligned.select("row", "doc_id", *sizes, "groups_sha256").join(link_scores(aligned, "row"), "row")
-    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+    sizes = ["n_a", "n_b", "n_groups"]
+    aligned = aligned_tokens(read(spark, data_dir, "documents"), ["doc_id"], [*sizes, "groups", "pairs", "times"], *paths)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    aligned = stored(aligned.select(F.monotonically_increasing_id().alias("row"), "doc_id", *sizes, digest, "pairs", "times"), "aligned-tokens")
+    found = aligned.drop("pairs", "times").join(link_scores(aligned, "row"), "row")
+    return found.select("doc_id", *sizes, "n_links", "n_best", "count_sum", "groups_sha256")

@@ -129,17 +129,13 @@ def test_fragments_join_in_any_order():
     rng = random.Random(6)
     one, two = alignment.both(vocabulary_path(), vocabulary_path(alignment.PIECE_VOCABULARY))
     text = " " + "".join(rng.choices("abcdefgh ,.漢", k=400))
-    made = []
-    for a_text, b_text, a_start, b_start in alignment.parts_of(text, one, two, 20):
-        a, b = one.encode(a_text), two.encode(b_text)
-        made.append(alignment.fragment(a, b, one.sizes[a], two.sizes[b], a_start, b_start))
+    made = [alignment.fragment(one, two, *p) for p in alignment.parts_of(text, one, two, 20)]
     left = made[0]
     for f in made[1:]:
         left = left + f
     right = made[-1]
     for f in made[-2::-1]:
         right = f + right
-    a, b = one.encode(text), two.encode(text)
-    whole = alignment.fragment(a, b, one.sizes[a], two.sizes[b])
+    whole = alignment.fragment(one, two, text, text)
     for name in ("a", "a_ends", "b", "b_ends", "cuts"):
         assert getattr(left, name).tolist() == getattr(right, name).tolist() == getattr(whole, name).tolist()
