@@ -9,9 +9,10 @@ buckets so each left row meets only the few intervals of its bucket, never
 all intervals of its group.  The open-ended last interval of each group is
 joined separately on the group alone.
 
-Both right tables are small next to the left side; the planner broadcasts
-them when their runtime size allows and otherwise shuffles both sides on the
-join keys, so neither the size nor a hot group is assumed.
+The interval tables are broadcast when a bound on their rows proves them small,
+and the left rows then stay where they are.  Beyond that bound, both sides are
+cut into pieces of time and merged by sorting each piece; the last change of
+earlier pieces is carried over.  So no task ever gets all rows of a group.
 """
 
 from __future__ import annotations
@@ -21,7 +22,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from surgeguard.operators import windows as win
+
 DEFAULT_BUCKET_SECONDS = 3600
+# Length of the pieces that are sorted together when neither side is broadcast.
+PIECE_SECONDS = 600
 
 # Right-side tables up to this many rows are broadcast: at a few hundred
 # bytes per row they stay well within an executor's broadcast budget.
@@ -54,8 +59,13 @@ def asof_join(
     by ``right_order``.  Null when there is none.
 
     ``broadcast`` says whether the interval tables are small enough to send
-    to every task; ``None`` counts them to decide.
+    to every task; ``None`` bounds their size to decide.  A stream cannot be
+    sorted, so it is always joined with the intervals.
     """
+    if broadcast is None:
+        broadcast = interval_rows_bound(right, right_time, by, bucket_seconds) <= MAX_BROADCAST_ROWS
+    if not broadcast and not left.isStreaming:
+        return merge_join(left, right, by, left_time, right_time, right_order, right_cols)
     bucket_us = bucket_seconds * 1_000_000
     rw = Window.partitionBy(*by).orderBy(F.col("_from"), *[F.col(c) for c in right_order])
     carried = list(dict.fromkeys([*right_order, *right_cols]))
@@ -77,9 +87,7 @@ def asof_join(
         payload.alias("_o_lbl"),
     )
 
-    if broadcast is None:
-        bounded, opened = small_side(bounded), small_side(opened)
-    elif broadcast:
+    if broadcast:
         bounded, opened = F.broadcast(bounded), F.broadcast(opened)
     lt = left.withColumn("_lt_us", F.unix_micros(left_time))
     lt = lt.withColumn("_lt_bucket", _bucket(F.col("_lt_us"), bucket_us))
@@ -94,6 +102,34 @@ def asof_join(
     return j.select(*[F.col(c) for c in left.columns], *[F.col("_lbl")[c].alias(c) for c in right_cols])
 
 
+def merge_join(
+    left: DataFrame,
+    right: DataFrame,
+    by: Sequence[str],
+    left_time: Column,
+    right_time: str,
+    right_order: Sequence[str],
+    right_cols: Sequence[str],
+    piece_seconds: int = PIECE_SECONDS,
+) -> DataFrame:
+    """The same join, made by sorting both sides together, piece of time by piece.
+
+    At equal times the right rows come first.  A left row takes the last right
+    row before it in its piece or, without one, the last of earlier pieces.
+    """
+    rows = left.select(*by, F.unix_micros(left_time).alias("_at"), F.lit(1).alias("_side"), F.struct(*left.columns).alias("_row"))
+    changes = right.dropna(subset=[*by, right_time]).select(
+        *by, F.unix_micros(right_time).alias("_at"), F.lit(0).alias("_side"), F.struct(*right_order).alias("_order"), F.struct(*right_cols).alias("_change")
+    )
+    both = rows.unionByName(changes, allowMissingColumns=True)
+    both = both.withColumn(win.CHUNK, F.floor(F.col("_at") / F.lit(piece_seconds * 1_000_000)).cast("long"))
+    found = win.running_last(win.co_partition(both, by), by, ["_at", "_side", "_order"], F.col("_change"), "_last").where(F.col("_side") == 1)
+    known = F.col("_at").isNotNull()
+    for c in by:
+        known = known & F.col(c).isNotNull()
+    return found.select("_row.*", *[F.when(known, F.col("_last")[c]).alias(c) for c in right_cols])
+
+
 def interval_rows_bound(right: DataFrame, right_time: str, by: Sequence[str], bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> int:
     """An upper bound on the rows of the bucketed interval table built from
     ``right``: the intervals of a group follow each other, so they have one row

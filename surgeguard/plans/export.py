@@ -131,38 +131,74 @@ def _as_text(df: DataFrame, spark: SparkSession, path: str) -> DataFrame:
     return files.read_csv_text(spark, path, df.columns)
 
 
-def csv_export(
-    spark: SparkSession,
-    data_dir: str,
-    directory: str | None = None,
-    run_time: datetime | None = None,
-    hostname: str = PRIMARY_HOST,
-    name: str | None = None,
-) -> DataFrame:
-    """Export one host's network series as ``<T>-<name>.csv`` with a header.
+def csv_export(spark: SparkSession, data_dir: str, *, hostname: str, directory: str, name: str, run_time: datetime) -> DataFrame:
+    """Export one host's network series as ``<directory>/<run_time>-<name>.csv``
+    with a header; the file's lines are returned as text."""
+    rows = sel.filter_tags(read_table(spark, data_dir, "net_samples"), hostname=hostname)
+    return _as_text(rows, spark, files.write_single_csv(rows, directory, name, run_time))
+
+
+def primary_host_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The primary server's network series as CSV, in a new export folder."""
+    return csv_export(spark, data_dir, hostname=PRIMARY_HOST, directory=export_dir(spark, "csv"), name=f"network-{PRIMARY_HOST}", run_time=_now())
 
-    ``run_time`` defaults to the moment of the export and ``directory`` to
-    the session's export folder; the file's lines are returned as text.
-    """
-    net = read_table(spark, data_dir, "net_samples")
-    rows = sel.filter_tags(net, hostname=hostname)
-    path = files.write_single_csv(rows, directory or export_dir(spark, "csv"), name or f"network-{hostname}", run_time or _now())
-    return _as_text(rows, spark, path)
 
+def dns_stats_export(spark: SparkSession, data_dir: str, *, hostname: str, directory: str, name: str, run_time: datetime) -> DataFrame:
+    """Export one host's DNS-server container stats as ``<directory>/<run_time>-<name>.csv``."""
+    rows = sel.dns_containers(read_table(spark, data_dir, "container_stats"), hostname)
+    return _as_text(rows, spark, files.write_single_csv(rows, directory, name, run_time))
 
-def dns_stats_export(
+
+def primary_dns_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The primary server's DNS-container stats as CSV, in a new export folder."""
+    return dns_stats_export(spark, data_dir, hostname=PRIMARY_HOST, directory=export_dir(spark, "csv"), name=f"dns-{PRIMARY_HOST}", run_time=_now())
+
+
+def selection_export(
     spark: SparkSession,
     data_dir: str,
-    directory: str | None = None,
-    run_time: datetime | None = None,
-    hostname: str = PRIMARY_HOST,
-    name: str | None = None,
+    *,
+    series: str,
+    columns: list[str],
+    conditions: dict[str, object],
+    directory: str,
+    name: str,
+    run_time: datetime,
+    newest: int | None = None,
 ) -> DataFrame:
-    """Export one host's DNS-server container stats as ``<T>-<name>.csv``."""
-    stats = read_table(spark, data_dir, "container_stats")
-    rows = sel.dns_containers(stats, hostname)
-    path = files.write_single_csv(rows, directory or export_dir(spark, "csv"), name or f"dns-{hostname}", run_time or _now())
-    return _as_text(rows, spark, path)
+    """Export a selection of a stored series as ``<directory>/<run_time>-<name>.csv``.
+
+    The file has the time, the sequence number and the asked ``columns`` of the
+    rows that equal every value of ``conditions``; with ``newest``, only of that
+    many latest ones.  Unknown names fail before anything is written.  The
+    file's lines are returned as text.
+    """
+    rows = _series_scan(spark, data_dir, series)
+    unknown = [c for c in [*columns, *conditions] if c not in rows.columns]
+    if unknown or not columns:
+        raise ValueError(f"series {series!r} has no column {', '.join(unknown)}" if unknown else "no columns asked for")
+    if newest is not None and newest < 1:
+        raise ValueError("newest must be at least 1")
+    for column, value in conditions.items():
+        rows = rows.where(F.col(column) == F.lit(value))
+    if newest is not None:
+        rows = rows.orderBy(F.desc("ts"), F.desc("sequence_number")).limit(newest)
+    rows = rows.select(*dict.fromkeys(["ts", "sequence_number", *columns]))
+    return _as_text(rows, spark, files.write_single_csv(rows, directory, name, run_time))
+
+
+def serving_counters_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic counters of the primary server's serving interface as CSV, in a new export folder."""
+    return selection_export(
+        spark,
+        data_dir,
+        series="network",
+        columns=["network_in_bytes", "network_out_bytes"],
+        conditions={"interface_name": sel.SERVING_INTERFACE, "hostname": PRIMARY_HOST},
+        directory=export_dir(spark, "csv"),
+        name=f"counters-{PRIMARY_HOST}",
+        run_time=_now(),
+    )
 
 
 def run_export(spark: SparkSession, data_dir: str, directory: str | None = None) -> DataFrame:

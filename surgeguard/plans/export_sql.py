@@ -60,3 +60,8 @@ SELECT dd.run_id, dd.hostname, dd.ts, dd.sequence_number, dd.action,
        'sla', 'singleton', 'nodename', r.standby_host, 'networkmode', 'host')::VARCHAR END AS payload
 FROM dd LEFT JOIN runs r ON r.run_id = dd.run_id
 WHERE dd.action <> 'none'"""
+
+SELECTION_EXPORT_SQL = """
+SELECT strftime(ts AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%fZ') AS ts, CAST(sequence_number AS VARCHAR) AS sequence_number,
+  CAST(network_in_bytes AS VARCHAR) AS network_in_bytes, CAST(network_out_bytes AS VARCHAR) AS network_out_bytes
+FROM net_samples WHERE interface_name = 'eth1' AND hostname = 'node-00001'"""

@@ -21,13 +21,20 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at any path that Hadoop can open."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath).isFile()
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None) -> DataFrame:
     """Read table ``name`` from ``data_dir`` with its declared schema.
 
@@ -40,7 +47,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema: StructType
     if schema is None:
         raise KeyError(f"no declared schema for table {name!r}")
     path = table_path(data_dir, name)
-    if not _exists(spark, path):
+    if not exists(spark, path):
         raise MissingSourceError(f"table {name!r} not found at {path}")
     return spark.read.schema(schema).parquet(path)
 

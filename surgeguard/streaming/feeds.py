@@ -22,12 +22,17 @@ from surgeguard.streaming.runner import TRIGGER, SinkPaths, drain, start_parquet
 # --- raw samples ---------------------------------------------------------------
 
 
-def metric_stream(spark: SparkSession, data_dir: str, paths: SinkPaths | None = None) -> DataFrame:
+#: Files in one micro-batch of rows that don't depend on each other, so that
+#: the first batch of a large landed table stays small.
+FILES_PER_BATCH = 1000
+
+
+def metric_stream(spark: SparkSession, data_dir: str, paths: SinkPaths | None = None, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Feed ``net_samples`` through a checkpointed stream in 5-second
     micro-batches and return what it delivered: every row once, repeats
     included, values unchanged."""
     paths = paths or SinkPaths.fresh(spark, "metric-stream")
-    drain(start_parquet(stream_table(spark, data_dir, "net_samples"), paths))
+    drain(start_parquet(stream_table(spark, data_dir, "net_samples", max_files_per_trigger), paths))
     return spark.read.schema(schemas.NET_SAMPLES).parquet(paths.output)
 
 
@@ -39,7 +44,7 @@ LABELLED = T.StructType(
 )
 
 
-def start_label_stream(spark: SparkSession, data_dir: str, paths: SinkPaths, max_files_per_trigger: int | None = None):
+def start_label_stream(spark: SparkSession, data_dir: str, paths: SinkPaths, max_files_per_trigger: int | None = FILES_PER_BATCH):
     """Label samples as they arrive with the truth from the command log.
 
     Repeats of an emitted sample are dropped by streaming de-duplication on

@@ -41,8 +41,8 @@ def test_padded_cells_survive_an_export(spark, tmp_path):
 
 def test_tables_are_found_by_any_path(spark, tmp_path):
     spark.range(1).write.parquet(str(tmp_path / "t.parquet"))
-    assert tables._exists(spark, f"file://{tmp_path}/t.parquet") and tables._exists(spark, f"{tmp_path}/t.parquet")
-    assert not tables._exists(spark, f"file://{tmp_path}/none.parquet")
+    assert tables.exists(spark, f"file://{tmp_path}/t.parquet") and tables.exists(spark, f"{tmp_path}/t.parquet")
+    assert not tables.exists(spark, f"file://{tmp_path}/none.parquet")
 
 
 def test_a_cluster_needs_a_shared_folder():

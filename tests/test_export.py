@@ -50,6 +50,20 @@ def test_decode_statuses_and_points(spark):
     assert points.where("response_id = 7").count() == 3
 
 
+@pytest.mark.parametrize("end", [" x]", " [1]", "]", ",", "\x00", "\u00a0"])
+def test_a_body_must_be_json_to_its_end(end):
+    assert rsp.read_body(DOC)[0] == rsp.read_body(f" \n{DOC}\t")[0] == "ok"
+    assert rsp.read_body(DOC + end) == rsp.read_body("[]" + end) == ("invalid", None)
+
+
+def test_odd_bodies():
+    for body in ("[NaN]", "[" * 100_000, "{}", "3", '[{"name": "a\nb"}]', "[{'name': 1}]"):
+        assert rsp.read_body(body) == ("invalid", None)
+    body = '[{"name": 7, "columns": 1, "points": [[1.50, 1e3, -0, 12345678901234567890, true, "1.0", {"a": [1.0, "é"]}], 5]}, {}]'
+    points = [["1.50", "1e3", "-0", "12345678901234567890", "true", "1.0", '{"a":[1.0,"é"]}'], None]
+    assert rsp.read_body(body) == ("ok", [{"name": "7", "columns": None, "points": points}, {"name": None, "columns": None, "points": None}])
+
+
 def test_reordered_and_pretty_bodies_decode_alike(spark):
     df = _responses(spark, [DOC, REORDERED, PRETTY])
     rows = rsp.network_rows(rsp.decode(df)[0]).drop("response_id").collect()
@@ -90,6 +104,25 @@ def test_csv_export_requires_parameters(spark):
         files.write_single_csv(df, "/tmp", "x", None)
 
 
+@pytest.mark.parametrize("wrong", [{"directory": ""}, {"name": None}, {"run_time": None}, {"series": "cpu"}, {"columns": ["cpu"]}, {"columns": []}, {"conditions": {"cpu": 1}}, {"newest": 0}])
+def test_selection_export_fails_on_missing_and_unknown_names(spark, wrong):
+    d = tempfile.mkdtemp(dir="/tmp")
+    asked = {"series": "network", "columns": ["hostname"], "conditions": {}, "directory": d, "name": "x", "run_time": T} | wrong
+    with pytest.raises((ValueError, MissingSourceError)):
+        export.selection_export(spark, data_dir("sf0.001"), **asked)
+    assert not os.listdir(d)
+    with pytest.raises(TypeError):
+        export.csv_export(spark, data_dir("sf0.001"), hostname="node-00001", name="x", run_time=T)
+
+
+def test_selection_export_takes_the_newest_rows(spark):
+    d = tempfile.mkdtemp(dir="/tmp")
+    got = export.selection_export(spark, data_dir("odd"), series="stats", columns=["cpu_usage", "ts"], conditions={"run_id": 1}, directory=d, name="x", run_time=T, newest=7)
+    assert got.columns == ["ts", "sequence_number", "cpu_usage"]
+    rows = read_table(spark, data_dir("odd"), "container_stats").where("run_id = 1").orderBy(F.desc("ts"), F.desc("sequence_number")).limit(7)
+    assert sorted(int(r["sequence_number"]) for r in got.collect()) == sorted(r["sequence_number"] for r in rows.collect())
+
+
 def test_missing_source_fails(spark):
     with pytest.raises(MissingSourceError):
         read_table(spark, "/tmp/no-such-folder", "net_samples")
@@ -99,7 +132,7 @@ def test_missing_source_fails(spark):
 
 def test_csv_export_round_trip(spark):
     d = tempfile.mkdtemp(dir="/tmp")
-    got = export.csv_export(spark, data_dir("odd"), directory=d, run_time=T)
+    got = export.csv_export(spark, data_dir("odd"), hostname="node-00001", name="network-node-00001", directory=d, run_time=T)
     assert glob.glob(f"{d}/*.csv") == [f"{d}/201508010030-network-node-00001.csv"]
     want = sel.filter_tags(read_table(spark, data_dir("odd"), "net_samples"), hostname="node-00001")
     assert got.count() == want.count()
@@ -109,7 +142,7 @@ def test_csv_export_round_trip(spark):
 
 def test_dns_stats_export_selects_by_regex(spark):
     d = tempfile.mkdtemp(dir="/tmp")
-    got = export.dns_stats_export(spark, data_dir("odd"), directory=d, run_time=T)
+    got = export.dns_stats_export(spark, data_dir("odd"), hostname="node-00001", name="dns", directory=d, run_time=T)
     names = {r[0] for r in got.select("container_name").distinct().collect()}
     assert names and all("dns-s" in n for n in names)
     assert not any(n.startswith("dnsperf") or n.startswith("dns-results") or n.startswith("DNS") for n in names)

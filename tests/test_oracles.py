@@ -54,7 +54,8 @@ CASES = {
     "container_lifetimes": (export.container_lifetimes, export_sql.CONTAINER_LIFETIMES_SQL),
     "net_samples_ingest": (export.net_samples_ingest, export_sql.NET_SAMPLES_INGEST_SQL),
     "container_stats_ingest": (export.container_stats_ingest, export_sql.CONTAINER_STATS_INGEST_SQL),
-    "csv_export": (export.csv_export, export_sql.CSV_EXPORT_SQL),
+    "csv_export": (export.primary_host_export, export_sql.CSV_EXPORT_SQL),
+    "selection_export": (export.serving_counters_export, export_sql.SELECTION_EXPORT_SQL),
 }
 
 JSON_COLUMNS = {"action_sink": ("payload",)}
