@@ -51,6 +51,24 @@ def action_for(before: Column, high: Column, low: Column, idle: Column, flood: C
     )
 
 
+def repeated_actions(before: Column, high: Column, low: Column, idle: Column, flood: Column, times: Column) -> dict[str, Column]:
+    """How often each action is taken when one window is decided ``times`` times in a row.
+
+    A flood is mitigated every time.  Scaling changes the state, so it happens
+    once, unless the window asks for both directions: then they alternate.
+    """
+    up, down = high & ~idle, low
+    first, second = F.ceil(times / 2).cast("long"), F.floor(times / 2).cast("long")
+    scales = ~flood & F.when(before, down).otherwise(up)
+    leading = F.when(scales, F.when(up & down, first).otherwise(1)).otherwise(0)
+    trailing = F.when(scales & up & down, second).otherwise(0)
+    return {
+        MITIGATE: F.when(flood & (before | ~idle), times).otherwise(0),
+        SCALE_UP: F.when(before, trailing).otherwise(leading),
+        SCALE_DOWN: F.when(before, leading).otherwise(trailing),
+    }
+
+
 def run_controller(
     df: DataFrame,
     keys: Sequence[str],
@@ -63,6 +81,8 @@ def run_controller(
     action_col: str = "action",
     state_col: str = "scaled_out",
     initial: Column | None = None,
+    times: Column | None = None,
+    before_col: str | None = None,
 ) -> DataFrame:
     """Add the action and the state after each row, per key in ``order``.
 
@@ -70,6 +90,10 @@ def run_controller(
     column; rows are expected partitioned by ``key + chunk``.  The state starts
     false for every key, or at ``initial`` (a boolean column, constant within
     a key, null meaning false) when a key resumes.
+
+    With ``times``, a row's window is decided that many times in a row: the
+    action is that of the first time, the state that after the last.
+    ``before_col`` adds the state before the row.
     """
     init = F.lit(0) if initial is None else F.coalesce(initial.cast("int"), F.lit(0))
     sets = high & ~flood & ~idle
@@ -85,7 +109,7 @@ def run_controller(
             "_iv": idle,
             "_fv": flood,
             "_init": init,
-            "_toggle": F.when(sets & resets, 1).otherwise(0),
+            "_toggle": F.when(sets & resets, 1 if times is None else times % 2).otherwise(0),
             "_assign": F.when(sets & ~resets, 1).when(resets & ~sets, 0),
         }
     )
@@ -100,7 +124,7 @@ def run_controller(
     )
     if chunk is None:
         res = step.withColumn("_s0", F.col("_init"))
-        return _finish(res, action_col, state_col)
+        return _finish(res, action_col, state_col, before_col)
     # One row per chunk: the composed function of the whole chunk.
     kw = Window.partitionBy(*keys).orderBy(F.col(chunk))
     summary = step.where(F.col("_is_last")).select(
@@ -118,14 +142,16 @@ def run_controller(
     starts = summary.select(*keys, chunk, F.coalesce(F.lag("_after").over(kw), F.col("_init")).alias("_s0"))
 
     res = step.join(starts, on=[*keys, chunk], how="left")
-    return _finish(res, action_col, state_col)
+    return _finish(res, action_col, state_col, before_col)
 
 
-def _finish(res: DataFrame, action_col: str, state_col: str) -> DataFrame:
+def _finish(res: DataFrame, action_col: str, state_col: str, before_col: str | None) -> DataFrame:
     s0 = F.col("_s0")
     t_prev = F.col("_t") - F.col("_toggle")
     state_before = ((t_prev + F.coalesce(F.col("_a_prev"), s0)) % 2) == 1
     state_after = ((F.col("_t") + F.coalesce(F.col("_a"), s0)) % 2) == 1
+    if before_col:
+        res = res.withColumn(before_col, state_before)
     res = res.withColumns(
         {
             action_col: action_for(state_before, F.col("_hv"), F.col("_lv"), F.col("_iv"), F.col("_fv")),

@@ -65,3 +65,8 @@ SELECTION_EXPORT_SQL = """
 SELECT strftime(ts AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%fZ') AS ts, CAST(sequence_number AS VARCHAR) AS sequence_number,
   CAST(network_in_bytes AS VARCHAR) AS network_in_bytes, CAST(network_out_bytes AS VARCHAR) AS network_out_bytes
 FROM net_samples WHERE interface_name = 'eth1' AND hostname = 'node-00001'"""
+
+TRAFFIC_ROLLUP_SQL = """
+SELECT run_id, hostname, interface_name, date_trunc('minute', ts) AS minute, count(*) AS n_samples,
+  avg(network_in_bytes) AS avg_in, max(network_in_bytes) AS max_in, avg(network_out_bytes) AS avg_out, max(network_out_bytes) AS max_out
+FROM (SELECT DISTINCT * FROM net_samples WHERE interface_name IS NOT NULL) GROUP BY ALL"""

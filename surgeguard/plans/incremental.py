@@ -1,12 +1,11 @@
 """Extending stored decisions with newly landed samples.
 
-Instead of replaying history, each key resumes from its stored state: the
-last decided ``(ts, sequence_number)``, ``scaled_out`` and the sequence
-numbers of its last ``window - 1`` samples, whose counters are looked up in
-the samples already landed.  Those samples enter the first windows of the
-new rows but are not decided again.  Newer samples at or before a key's last
-decided one, and exact repeats, add nothing, so merging the same newer set
-twice changes nothing.
+Each key resumes from its stored state: the last decided ``(ts,
+sequence_number)``, ``scaled_out`` and its last ``window - 1`` samples with
+their counters.  Those samples enter the first windows of the new rows but are
+not decided again, so a merge reads the state and the new samples, and no
+history.  Newer samples at or before a key's last decided one, and exact
+repeats, add nothing, so merging the same newer set twice changes nothing.
 """
 
 from __future__ import annotations
@@ -21,40 +20,36 @@ from surgeguard.operators import select as sel
 from surgeguard.plans.detect import controller_state, scaling_decisions
 from surgeguard.policy import DEFAULT_POLICY, Policy
 from surgeguard.session import work_dir
+from surgeguard.sinks.files import append_once, write_table
 
 KEY = ["run_id", "hostname"]
-STATE_COLUMNS = ["run_id", "hostname", "last_ts", "last_sequence_number", "scaled_out", "n_decisions", "last_action", "last_action_ts", "recent_sequence_numbers"]
+SAMPLE = ["ts", "sequence_number", "network_in_bytes", "network_out_bytes"]
+STATE_COLUMNS = ["run_id", "hostname", "last_ts", "last_sequence_number", "scaled_out", "n_decisions", "last_action", "last_action_ts", "recent_sequence_numbers", "recent_samples"]
 
 
-def extend(
-    decisions: DataFrame,
-    state: DataFrame,
-    earlier_samples: DataFrame,
-    newer_samples: DataFrame,
-    policy: Policy = DEFAULT_POLICY,
-) -> tuple[DataFrame, DataFrame]:
-    """The decisions of the newer samples, and the state after them.
+def resumable_state(decisions: DataFrame, samples: DataFrame, recent: int) -> DataFrame:
+    """The controller's state per key with the latest ``recent`` of the
+    decided serving ``samples``, oldest first."""
+    newest = sel.latest_distinct_n(samples.select(*KEY, *SAMPLE), recent, KEY, list(dec.ORDER))
+    newest = newest.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct(*SAMPLE))).alias("recent_samples"))
+    return controller_state(decisions, recent).join(newest, KEY, "left").select(*STATE_COLUMNS)
 
-    ``decisions`` and ``state`` were written from ``earlier_samples``; the
-    returned state holds one row per key, replaced only where new decisions
-    were made.
-    """
+
+def extend(state: DataFrame, newer_samples: DataFrame, policy: Policy = DEFAULT_POLICY) -> tuple[DataFrame, DataFrame]:
+    """The decisions of the newer samples, and those samples themselves."""
     st = state.select(
         *KEY,
         F.col("last_ts").alias("_last_ts"),
         F.col("last_sequence_number").alias("_last_seq"),
         F.col("scaled_out").alias("_scaled_out"),
-        F.col("recent_sequence_numbers").alias("_recent"),
+        F.col("recent_samples").alias("_recent"),
     )
-    recent = st.select(*KEY, F.explode("_recent").alias("sequence_number"))
-    carry = sel.serving_samples(earlier_samples).join(recent, on=[*KEY, "sequence_number"], how="inner").dropDuplicates()
-    carry = carry.withColumn("_carried", F.lit(True))
-
-    fresh = sel.serving_samples(newer_samples).join(st.select(*KEY, "_last_ts", "_last_seq"), on=KEY, how="left")
+    fresh = sel.serving_samples(newer_samples).select(*KEY, *SAMPLE).join(st.select(*KEY, "_last_ts", "_last_seq"), on=KEY, how="left")
     later = F.col("_last_ts").isNull() | (F.col("ts") > F.col("_last_ts")) | ((F.col("ts") == F.col("_last_ts")) & (F.col("sequence_number") > F.col("_last_seq")))
-    fresh = fresh.where(later).drop("_last_ts", "_last_seq").withColumn("_carried", F.lit(False))
+    fresh = fresh.where(later).drop("_last_ts", "_last_seq")
 
-    rows = carry.unionByName(fresh)
+    carry = st.select(*KEY, F.inline("_recent")).withColumn("_carried", F.lit(True))
+    rows = carry.unionByName(fresh.withColumn("_carried", F.lit(False)))
     prepared, chunk = dec.prepare(rows, keys=KEY, chunk_seconds=dec.choose_chunking(rows, KEY))
     votes = dec.window_votes(prepared, policy, keys=KEY, chunk=chunk).where(~F.col("_carried"))
     votes = votes.join(st.select(*KEY, "_scaled_out"), on=KEY, how="left")
@@ -68,9 +63,8 @@ def extend(
         flood=F.col("high_vote") & F.col("skewed_vote"),
         chunk=chunk,
         initial=F.col("_scaled_out"),
-    ).select(*dec.DECISION_COLUMNS)
-
-    return new, merge_state(state, controller_state(new, policy.window - 1), policy.window - 1)
+    )
+    return new.select(*dec.DECISION_COLUMNS), fresh
 
 
 def merge_state(old: DataFrame, new: DataFrame, keep: int) -> DataFrame:
@@ -83,7 +77,10 @@ def merge_state(old: DataFrame, new: DataFrame, keep: int) -> DataFrame:
     def pick(c):
         return F.when(has_new, F.col("n_" + c)).otherwise(F.col("o_" + c)).alias(c)
 
-    recent = F.slice(F.concat(F.coalesce("o_recent_sequence_numbers", F.array().cast("array<bigint>")), F.coalesce("n_recent_sequence_numbers", F.array().cast("array<bigint>"))), -keep, keep) if keep > 0 else F.array().cast("array<bigint>")
+    def newest(c):
+        both = F.concat(F.coalesce("o_" + c, F.slice("n_" + c, 1, 0)), F.coalesce("n_" + c, F.slice("o_" + c, 1, 0)))
+        return F.when(has_new, F.slice(both, F.greatest(F.size(both) - keep + 1, F.lit(1)), keep)).otherwise(F.col("o_" + c)).alias(c)
+
     return j.select(
         *KEY,
         pick("last_ts"),
@@ -92,31 +89,27 @@ def merge_state(old: DataFrame, new: DataFrame, keep: int) -> DataFrame:
         (F.coalesce(F.col("o_n_decisions"), F.lit(0)) + F.coalesce(F.col("n_n_decisions"), F.lit(0))).alias("n_decisions"),
         F.coalesce(F.col("n_last_action"), F.col("o_last_action")).alias("last_action"),
         F.when(F.col("n_last_action").isNotNull(), F.col("n_last_action_ts")).otherwise(F.col("o_last_action_ts")).alias("last_action_ts"),
-        F.when(has_new, recent).otherwise(F.col("o_recent_sequence_numbers")).alias("recent_sequence_numbers"),
+        newest("recent_sequence_numbers"),
+        newest("recent_samples"),
     )
 
 
-def merge_into_tables(
-    spark: SparkSession,
-    decisions_path: str,
-    state_path: str,
-    earlier_samples: DataFrame,
-    newer_samples: DataFrame,
-    policy: Policy = DEFAULT_POLICY,
-) -> DataFrame:
+def merge_into_tables(spark: SparkSession, decisions_path: str, state_path: str, newer_samples: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Append the newer samples' decisions to the decisions table and upsert
     the state table; returns the decisions table.
 
     The new state is written to a fresh version folder before it replaces the
-    current one, so the state being read is never overwritten mid-job.
+    current one, so the state being read is never overwritten mid-job.  After a
+    failure between the two writes, a repeated merge finds its decisions by
+    looking only at stored ones as late as the first new one.
     """
-    from surgeguard.sinks.files import append_once
-
-    decisions = spark.read.schema(schemas.DECISIONS).parquet(decisions_path)
-    state = read_state(spark, state_path)
-    new, new_state = extend(decisions, state, earlier_samples, newer_samples, policy)
-    append_once(new, decisions_path, [*KEY, "sequence_number"])
-    write_state(spark, new_state, state_path)
+    state, keep = read_state(spark, state_path), policy.window - 1
+    new, fresh = extend(state, newer_samples, policy)
+    new = write_table(new, work_dir(spark, "new-decisions"))
+    first = new.agg(F.min("ts")).first()[0]
+    if first is not None:
+        append_once(new, decisions_path, [*KEY, "sequence_number"], among=F.col("ts") >= F.lit(first))
+        write_state(spark, merge_state(state, resumable_state(new, fresh, keep), keep), state_path)
     return spark.read.schema(schemas.DECISIONS).parquet(decisions_path)
 
 
@@ -150,7 +143,7 @@ def initialise(spark: SparkSession, samples: DataFrame, decisions_path: str, sta
     d = dec.decide(prepared, policy, keys=KEY, chunk=chunk).select(*dec.DECISION_COLUMNS)
     d.write.mode("overwrite").parquet(decisions_path)
     written = spark.read.schema(schemas.DECISIONS).parquet(decisions_path)
-    write_state(spark, controller_state(written, policy.window - 1), state_path)
+    write_state(spark, resumable_state(written, sel.serving_samples(samples), policy.window - 1), state_path)
 
 
 def upsert_state(spark: SparkSession, state: DataFrame, state_path: str) -> DataFrame:

@@ -10,10 +10,11 @@ module creates in the same call are removed.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,6 +36,10 @@ CSV_OPTIONS = {
 }
 
 
+# Renames are short calls to the file system's server, which answers many at once.
+MOVES_AT_ONCE = 64
+
+
 class _FS:
     """The Hadoop file system of a path, through the session's JVM."""
 
@@ -60,6 +65,12 @@ class _FS:
         if not self.fs.rename(self.path(src), d):
             raise OSError(f"could not move {src} to {dst}")
 
+    def move_all(self, moves: Iterable[tuple[str, str]]) -> None:
+        """Many moves at a time; the first that fails is raised."""
+        with ThreadPoolExecutor(MOVES_AT_ONCE) as pool:
+            for _ in pool.map(lambda m: self.move(*m), moves):
+                pass
+
     def delete_own(self, p: str) -> None:
         """Remove a staging folder created by this module in this call."""
         self.fs.delete(self.path(p), True)
@@ -133,9 +144,7 @@ def write_grouped_csv(df: DataFrame, directory: str, group_cols: Sequence[str],
     staged = df.withColumns({k: F.col(c).cast("string") for k, c in zip(keys, group_cols)})
     try:
         staged.repartition(*keys).write.options(**CSV_OPTIONS).partitionBy(*keys).mode("overwrite").csv(stage)
-        for part in fs.parts(stage, ".csv"):
-            values = _partition_values(part, keys)
-            fs.move(part, path_of(values))
+        fs.move_all((part, path_of(_partition_values(part, keys))) for part in fs.parts(stage, ".csv"))
     finally:
         fs.delete_own(stage)
 
@@ -151,9 +160,7 @@ def write_grouped_text(df: DataFrame, directory: str, group_cols: Sequence[str],
     staged = staged.repartition(*keys).sortWithinPartitions(*keys, *order_cols).select(*keys, text_col)
     try:
         staged.write.option("lineSep", "\n").partitionBy(*keys).mode("overwrite").text(stage)
-        for part in fs.parts(stage, ".txt"):
-            values = _partition_values(part, keys)
-            fs.move(part, path_of(values))
+        fs.move_all((part, path_of(_partition_values(part, keys))) for part in fs.parts(stage, ".txt"))
     finally:
         fs.delete_own(stage)
 
@@ -189,16 +196,18 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def append_once(df: DataFrame, path: str, key_cols: Sequence[str], fmt: str = "parquet") -> None:
+def append_once(df: DataFrame, path: str, key_cols: Sequence[str], fmt: str = "parquet", among: Column | None = None) -> None:
     """Append rows whose key is not yet in the table at ``path``.
 
     Re-running with the same rows adds nothing, so a retried job delivers
     each row once.  A folder that a failed first write left empty is an empty
-    table.  The anti-join shuffles both sides on the key.
+    table.  The anti-join shuffles both sides on the key.  ``among`` names the
+    stored rows that can have the same keys; the others are not read.
     """
     spark = df.sparkSession
     fs = _FS(spark, path)
     if fs.exists(path):
-        existing = spark.read.schema(df.schema).format(fmt).load(path).select(*key_cols)
+        existing = spark.read.schema(df.schema).format(fmt).load(path)
+        existing = (existing if among is None else existing.where(among)).select(*key_cols)
         df = df.join(existing, on=list(key_cols), how="left_anti")
     df.write.format(fmt).mode("append").save(path)
