@@ -284,7 +284,7 @@ def response_export(spark: SparkSession, data_dir: str, directory: str | None =
     )
     series = series.withColumn("_file", F.concat_ws("-", "_prefix", F.col("series_index").cast("string")))
     header = series.select("_file", F.lit(-1).alias("_line_no"), F.concat_ws(",", F.transform(F.coalesce("_s.columns", F.array()), _csv_cell)).alias("_text"))
-    lines = series.select("_file", "_s.columns", F.posexplode(F.coalesce("_s.points", F.array().cast("array<array<string>>"))).alias("_line_no", "_p"))
+    lines = series.select("_file", "_s.columns", "_s.points").select("_file", "columns", F.posexplode("points").alias("_line_no", "_p"))
     width = F.greatest(F.size("columns"), F.lit(0))
     cells = F.transform(F.sequence(F.lit(0), width - 1), lambda i: _csv_cell(F.get(F.col("_p"), i)))
     lines = lines.select("_file", "_line_no", F.when(width > 0, F.concat_ws(",", cells)).otherwise(F.lit("")).alias("_text"))
