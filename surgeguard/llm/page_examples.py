@@ -19,6 +19,9 @@ BEFORE = [
     (0, '<div class="cookie-notice"><p>{m}</p><button>{s}</button></div>'),
     (0, '<div role="banner"><div>{s}</div></div>'),
     (0, '<div class="breadcrumbs"><a href="/a">{s}</a> &gt; <a href="/b">{s}</a></div>'),
+    (0, '<ul><li><a href="/a">{s}</a></li><li><a href="/b">{s}</a></li><li><a href="/c">{s}</a></li></ul>'),
+    (0, '<div><ul><li><a href="/a">{s}</a></li><li><a href="/b">{s}</a></li></ul></div>'),
+    (0, '<div class="header-top"><div>{s}</div></div>'),
     (0, '<form action="/search"><label>{s}</label><input name="q"><button>{s}</button></form>'),
 ]
 AFTER = [
@@ -33,7 +36,9 @@ AFTER = [
     (0, '<div id="footer"><p>{m}</p></div>'),
     (0, '<div class="banner advert"><p>{l}</p></div>'),
 ]
-FRAMES = ["<article>{}</article>", "<main>{}</main>", "<main><article>{}</article></main>", '<div class="post-content">{}</div>', '<div id="content"><div class="article-body">{}</div></div>', '<section class="entry">{}</section>', "<div>{}</div>"]
+FRAMES = ["<article>{}</article>", "<main>{}</main>", "<main><article>{}</article></main>", '<div class="post-content">{}</div>', '<div id="content"><div class="article-body">{}</div></div>', '<section class="entry">{}</section>', "<div>{}</div>", "<div><div>{}</div></div>", "<div><div><div>{}</div></div></div>"]
+# Names that hold a word of the page's other parts and still stand at content.
+MISLEADING = ["form-text", "header-image", "social-policy", "share-price", "menu-item-text", "comment-of-the-day", "search-for-life", "alert-history"]
 INSIDE = [
     (1, "<h1>{s}</h1>"), (1, "<h2>{s}</h2>"), (1, "<p>{l}</p>"), (1, "<p>{l}</p>"), (1, "<p>{m}</p>"), (1, "<p>{s}</p>"),
     (1, "<ul><li>{m}</li><li>{s}</li></ul>"), (1, "<blockquote><p>{m}</p></blockquote>"), (1, '<p>{m} <a href="/a">{s}</a> {s}</p>'),
@@ -50,7 +55,7 @@ def phrase(rng: random.Random, least: int, most: int) -> str:
     return " ".join(words).capitalize() + ("." if most > 6 else "")
 
 
-def labelled_pages(number: int = 160, seed: int = 7) -> list[str]:
+def labelled_pages(number: int = 240, seed: int = 7) -> list[str]:
     """``number`` pages whose parts are marked ``data-part="1"`` (content) or ``"0"``."""
     rng = random.Random(seed)
 
@@ -66,7 +71,9 @@ def labelled_pages(number: int = 160, seed: int = 7) -> list[str]:
     for _ in range(number):
         before = "".join(part(*x) for x in rng.sample(BEFORE, rng.randint(1, 4)))
         after = "".join(part(*x) for x in rng.sample(AFTER, rng.randint(1, 4)))
-        inside = part(1, "<h1>{s}</h1>") + part(1, "<p>{l}</p>") + "".join(part(*x) for x in rng.choices(INSIDE, k=rng.randint(2, 9)))
+        start = rng.choice([["<h1>{s}</h1>", "<p>{l}</p>"], ["<h1>{s}</h1>", "<p>{l}</p>"], ["<div>{l}</div>", "<div>{l}</div>"], ["<p>{l}</p>", "<p>{l}</p>"]])
+        named = f'<{rng.choice(["p", "div"])} class="{rng.choice(MISLEADING)}">{{l}}'
+        inside = "".join(part(1, x) for x in start) + "".join(part(*x) for x in rng.choices([*INSIDE, (1, named + f"</{named[1:named.find(' ')]}>")], k=rng.randint(0, 9)))
         frame = part(1, rng.choice(FRAMES).replace("{}", "\0")).replace("\0", inside)
         wrapped = f"{before}{frame}{after}"
         pages.append(f"<html><body>{wrapped if rng.random() < 0.6 else f'<div class=page>{wrapped}</div>'}</body></html>")

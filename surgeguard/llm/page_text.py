@@ -31,6 +31,8 @@ INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i i
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose text is never shown as text.
 SILENT = set("head script style noscript template title svg math iframe object video audio canvas textarea select datalist".split())
+# Those of them that can stand in a line of text without ending it.
+QUIET = SILENT - {"head", "title"}
 # Elements that can stand in a head; any other one, or text, ends it.
 IN_HEAD = set("html head title base basefont bgsound link meta style script noscript noframes template".split())
 # Elements that end an open element of the second set, if there is one nearer than a container.
@@ -45,7 +47,7 @@ BAD_NAMES = set(
     " subscribe subscription signup login share sharing social related recommended widget toolbar search form pagination pager hidden skip legal copyright".split()
 )
 TAG_GROUPS = [{"article", "main"}, {"nav", "menu"}, {"header"}, {"footer"}, {"aside"}, {"form", "fieldset", "button", "label", "legend", "dialog"}, {"h1"}, {"h2", "h3", "h4", "h5", "h6"}, {"p", "blockquote", "pre"}, {"li", "td", "th", "dd", "dt"}, {"div"}, {"section"}]
-WIDTH = len(TAG_GROUPS) + 8
+WIDTH = len(TAG_GROUPS) + 11
 _NAME = re.compile(r"[a-z]+")
 _LONG_NUMBER = re.compile(r"&#([0-9]{9,})")
 
@@ -97,14 +99,16 @@ class Page(HTMLParser):
                 self.open.append((tag, self.open[-1][1]))
                 self.links += tag == "a"
             return
-        self.broken = True
         if tag in VOID:
+            self.broken |= not self.silent
             return
-        self.close_implied(tag)
+        if tag not in QUIET and not self.silent:
+            self.broken = True
+            self.close_implied(tag)
         given = dict(attrs)
-        names = set(_NAME.findall(re.sub(r"([a-z])([A-Z])", r"\1 \2", " ".join(given.get(k) or "" for k in ("class", "id", "role"))).lower()))
+        names = {tuple(_NAME.findall(re.sub(r"([a-z])([A-Z])", r"\1-\2", name).lower())) for k in ("class", "id", "role") for name in (given.get(k) or "").split()}
         if "hidden" in given or given.get("aria-hidden") == "true" or "display:none" in (given.get("style") or "").replace(" ", ""):
-            names.add("hidden")
+            names.add(("hidden",))
         parent = self.open[-1][1]
         self.parent.append(parent)
         self.tags.append(tag)
@@ -116,6 +120,8 @@ class Page(HTMLParser):
 
     def handle_startendtag(self, tag: str, attrs) -> None:
         self.handle_starttag(tag, attrs)
+        if tag in ("svg", "math"):  # only these have no end tag when closed at once
+            self.handle_endtag(tag)
 
     def close_implied(self, tag: str) -> None:
         ends = ENDS.get(tag, {"p"})
@@ -136,7 +142,7 @@ class Page(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         inline = tag in INLINE
-        self.broken |= not inline
+        self.broken |= not inline and tag not in QUIET and not self.silent
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i][0] == tag:
                 self.close_from(i)
@@ -173,10 +179,17 @@ def node_traits(page: Page, blocks: list[tuple[int, str]]) -> list[list[float]]:
     own = [0] * len(page.parent)
     for node, text in blocks:
         own[node] += len(text)
+    below, linked_below = list(own), list(page.linked)
+    for i in range(len(own) - 1, 0, -1):
+        below[page.parent[i]] += below[i]
+        linked_below[page.parent[i]] += linked_below[i]
     rows = []
-    for tag, names, size, linked in zip(page.tags, page.names, own, page.linked):
-        good, bad = bool(names & GOOD_NAMES), bool(names & BAD_NAMES)
-        rows.append([*(float(tag in g) for g in TAG_GROUPS), good and not bad, bad, size > 0, size > 80, log1p(size) / 5, size > 0 and linked > 0.6 * size, "hidden" in names, 1.0])
+    for tag, names, size, linked, held, held_linked in zip(page.tags, page.names, own, page.linked, below, linked_below):
+        good = any(GOOD_NAMES.issuperset(n) for n in names if n)
+        bad = any(BAD_NAMES.issuperset(n) for n in names if n)
+        partly = not bad and any(not BAD_NAMES.isdisjoint(n) for n in names)  # such as form-text
+        linking = size > 0 and linked > 0.6 * size
+        rows.append([*(float(tag in g) for g in TAG_GROUPS), good and not bad, bad, partly, size > 0, size > 80, size > 80 and not linking and not bad, log1p(size) / 5, linking, held > 0 and held_linked > 0.8 * held, ("hidden",) in names, 1.0])
     return rows
 
 

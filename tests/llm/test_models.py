@@ -66,3 +66,43 @@ def test_odd_pages_keep_their_text():
         assert model.text(body.replace("<p>", odd + "<p>")) == want, odd
     assert model.text(body.replace("One", f"&#{'0' * 5000}65; &#{'9' * 5000};")) == "A title\nA \ufffd two three."
     assert page_text.parse("<head>\n<title>T</title> Text <b>here</b>")[1] == [(0, "Text here")]
+
+
+def test_long_text_outweighs_a_name_and_a_list_of_links():
+    # Pages made up for the test.
+    model = page_text.default_model()
+    long = "Long words of an article that go on for a while, so that nobody takes them for a menu or a label, and then a few more follow."
+    links = "<ul><li><a href=/a>Home</a></li><li><a href=/b>News</a></li></ul>"
+    for page in (f"<div><div>{links}</div><div><div>{long}</div><div>{long}</div></div></div>", f"<body><div>{links}<div><div><div>{long}</div><div>{long}</div></div></div></div>"):
+        assert model.text(page) == f"{long}\n{long}"
+    for part in ("<p class=form-text>{}</p>", "<p class=social-policy>{}</p>", "<div class=header-image>{}</div>"):
+        assert model.text(f"<nav>{links}</nav><article><h1>A title</h1><p>{long}</p>{part.format(long)}</article>") == f"A title\n{long}\n{long}", part
+
+
+def test_silent_elements_do_not_end_a_line():
+    model = page_text.default_model()
+    for inside in ("<svg/>", "<svg><path/><title>x</title></svg>", "<script>1</script>", "<iframe src=a></iframe>", "<select><option>1<option>2</select>"):
+        assert model.text(f"<article><h1>A title</h1><p>One {inside}two.<p>Three.</article>") == "A title\nOne two.\nThree.", inside
+
+
+def test_pages_without_rows_or_html(spark):
+    rows = spark.createDataFrame([(1, None), (1, None), (2, ""), (3, "<p>" + "word " * 100_000)], "page_id long, html string")
+    got = page_text.extract_text(rows, page_text.default_model(), ["page_id"])
+    assert sorted((r["page_id"], len(r["text"])) for r in got.collect()) == [(1, 0), (1, 0), (2, 0), (3, 499_999)]
+    assert page_text.extract_text(rows.limit(0), page_text.default_model(), ["page_id"]).count() == 0
+
+
+def test_marginals_equal_a_full_enumeration():
+    from itertools import product
+    from math import exp
+
+    import pytest
+
+    parent, lean, tie = [-1, 0, 0, 1, 1, 3], [0.3, -1.0, 2.0, 0.5, -0.2, 1.5], [[2.0, 0.7], [0.4, 3.0]]
+    weight = {}
+    for labels in product((0, 1), repeat=6):
+        weight[labels] = exp(sum(x for x, on in zip(lean, labels) if on))
+        for child in range(1, 6):
+            weight[labels] *= tie[labels[parent[child]]][labels[child]]
+    want = [sum(w for labels, w in weight.items() if labels[i]) / sum(weight.values()) for i in range(6)]
+    assert page_text.marginals(lean, parent, tie) == pytest.approx(want)
