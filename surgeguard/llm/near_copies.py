@@ -36,6 +36,8 @@ WORDS = 5
 PERCENT = 80
 #: Into so many parts the n-grams of a pair are cut when their overlap is counted.
 PARTS = 4
+#: N-grams of a fragment, about, so that it fits a task; small inputs are cut finer, to keep all tasks busy.
+FRAGMENT, FEWEST = 8_000_000, 64
 #: N-grams that a task gathers before it deals them out to fragments.
 GATHERED = 4_000_000
 
@@ -154,10 +156,12 @@ def linked(pairs: DataFrame, parts: DataFrame) -> DataFrame:
     return counted.groupBy("a", "b", "na", "nb").agg(F.sum("common").alias("common")).where(100 * common >= PERCENT * (F.col("na") + F.col("nb") - common)).select("a", "b")
 
 
-def similar_sets(docs: DataFrame, text_col: str, size: int = WORDS) -> DataFrame:
-    """``node`` and ``component`` of all sets that have a partner; both are set keys."""
-    spark = docs.sparkSession
-    fragments = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+def similar_sets(docs: DataFrame, text_col: str, n_grams: int, size: int = WORDS) -> DataFrame:
+    """``node`` and ``component`` of all sets that have a partner; both are set keys.
+
+    ``n_grams``, their number in all texts, says how finely the global order is cut.
+    """
+    fragments = max(FEWEST, n_grams // FRAGMENT)
     shared = dealt(docs, text_col, fragments, size).groupBy("fragment").applyInPandas(shared_grams, "set_key long, n int, grams array<long>")
     whole = shared.groupBy("set_key", "n").agg(F.array_sort(F.flatten(F.collect_list("grams"))).alias("grams"))
     near = stored(whole.where(F.size("grams") >= least_overlap(F.col("n"))), "near-sets")
@@ -189,7 +193,8 @@ def similar_sets(docs: DataFrame, text_col: str, size: int = WORDS) -> DataFrame
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = WORDS) -> DataFrame:
     """Id, ``n_shingles`` and ``component_id`` (the smallest linked id) of each row."""
     members = stored(set_keys(docs, [id_col], text_col, size), "set-keys").withColumnRenamed(id_col, "__id")
-    groups = similar_sets(docs, text_col, size).select(F.col("node").alias("set_key"), "component")
+    n_grams = members.agg(F.sum("n_shingles")).first()[0] or 0
+    groups = similar_sets(docs, text_col, n_grams, size).select(F.col("node").alias("set_key"), "component")
     member = F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_key"))
     placed = members.join(groups, "set_key", "left").select("__id", "n_shingles", member.alias("group"))
     least = placed.where(F.col("group").isNotNull()).groupBy("group").agg(F.min("__id").alias("least"))
