@@ -155,12 +155,13 @@ class Adam:
 def fit(docs: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, rounds: int = 250) -> LineModel:
     """Maximum likelihood of the line labels; ``docs`` has measures and sizes of each document's lines.
 
-    With labels of one kind only, the model gives that label to everything.
+    With labels of one kind only, the model gives that label to everything;
+    without any, everything counts as good.
     """
-    width = docs[0][0].shape[1] if docs else 1
+    width = line_measures([""])[0].shape[1]
     if len(set(labels.tolist())) < 2:
         always = float(labels[0]) if len(labels) else 1.0
-        return LineModel(np.zeros(width or 1), np.zeros((2, 2)), 0.0, 6.0 if always else -6.0)
+        return LineModel(np.zeros(width), np.zeros((2, 2)), 0.0, 6.0 if always else -6.0)
     x = np.concatenate([m for m, _ in docs]).astype(np.float32)
     lines = np.array([len(m) for m, _ in docs])
     y = np.repeat(labels, lines).astype(float)

@@ -19,6 +19,18 @@ def test_quality_of_documents_never_learnt_from(spark):
     assert right[0] > 0.95 and right[1]
 
 
+def test_quality_without_labels_and_of_odd_texts(spark):
+    # Texts made up for the test.
+    texts = ["", "\n\n", "One line.", "word " * 50_000, "line\n" * 5000]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate([*texts, None, None])], "doc_id long, text string")
+    for labels, good in (([], True), ([1], True), ([0], False)):
+        learnt = rows.limit(len(labels)).selectExpr("doc_id", "text", f"{labels[0] if labels else 1} AS quality")
+        model = line_quality.train(learnt, "doc_id", "text", "quality")
+        scores = [r["score"] for r in line_quality.score_lines(rows, model, ["doc_id"]).collect()]
+        assert len(scores) == 7 and all(0 <= s <= 1 and (s >= 0.5) == good for s in scores)
+    assert line_quality.score_lines(rows.limit(0), model, ["doc_id"]).count() == 0
+
+
 def test_language_of_documents_never_learnt_from(spark):
     found = language.document_language(spark, DATA).where("held_out").join(read(spark, DATA, "documents").select("doc_id", "lang"), "doc_id")
     assert found.where("lang is not null").selectExpr("avg(cast(lang = lang_pred as double))").first()[0] > 0.97
