@@ -13,8 +13,10 @@ Offsets are code points, the end exclusive.  Null and empty texts have no spans.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -104,11 +106,13 @@ class Candidate:
 
 def candidates(text: str, taken: list[Span]) -> list[Candidate]:
     """Candidate spans that no fixed span overlaps, in order of kind and place."""
-    found = []
+    found, spans = [], sorted((start, end) for _, start, end in taken)
+    starts, reached = [start for start, _ in spans], list(accumulate((end for _, end in spans), max))
     for kind, pattern in _CANDIDATES.items():
         for m in pattern.finditer(text):
             start, end = m.span(m.re.groups)
-            if any(start < e and s < end for _, s, e in taken):
+            earlier = bisect_left(starts, end)
+            if earlier and reached[earlier - 1] > start:
                 continue
             body, before = text[start:end], _WORD.findall(text[max(0, m.start() - 40) : m.start()].lower())
             near = before[-3:]
