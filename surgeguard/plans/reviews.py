@@ -15,10 +15,12 @@ from surgeguard.operators import asof
 from surgeguard.operators import controller as ctl
 from surgeguard.operators import decisions as dec
 from surgeguard.operators import labels as lb
+from surgeguard.operators import ranks
 from surgeguard.operators import select as sel
 from surgeguard.plans import detect, labels
 from surgeguard.policy import DEFAULT_POLICY, Policy
-from surgeguard.session import ship_package
+from surgeguard.session import ship_package, work_dir
+from surgeguard.sinks.files import write_table
 from surgeguard.sources import label_log
 from surgeguard.sources.tables import read_table
 
@@ -211,3 +213,59 @@ def closed_loop_replay(spark: SparkSession, data_dir: str, policy: Policy = DEFA
     samples = labels.with_truth(spark, data_dir, detect.serving(spark, data_dir).join(runs, KEY, "left_semi").distinct())
     rows = samples.select(*KEY, "ts", "sequence_number", *[F.col(c).cast("double") for c in ("network_in_bytes", "network_out_bytes", "ddos")])
     return rows.repartition("run_id").sortWithinPartitions("run_id", "ts", "sequence_number").mapInPandas(with_feedback(policy), CLOSED_LOOP)
+
+
+METRICS = {
+    "network": ["network_in_bytes", "network_out_bytes", "inout_ratio"],
+    "container": ["cpu_usage", "memory_usage", "rx_bytes", "tx_bytes"],
+}
+
+
+def metric_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``metric``, ``value``, ``users`` and ``ddos`` of every sample of the primary servers."""
+    primary = read_table(spark, data_dir, "runs").select("run_id", F.col("primary_host").alias("hostname"))
+    ratio = F.expr("CAST(network_in_bytes AS DOUBLE) / nullif(CAST(network_out_bytes AS DOUBLE), 0)")
+    network = labels.label_metrics(spark, data_dir).where("interface_name = 'eth1'").withColumn("inout_ratio", ratio)
+
+    def long(rows: DataFrame, names: list[str]) -> DataFrame:
+        each = F.explode(F.array(*[F.struct(F.lit(c).alias("metric"), F.col(c).cast("double").alias("value")) for c in names]))
+        known = rows.where("users IS NOT NULL").join(primary, KEY, "left_semi").select("users", "ddos", each.alias("m"))
+        return known.select("m.*", "users", "ddos").where("value IS NOT NULL AND NOT isnan(value)")
+
+    return long(network, METRICS["network"]).union(long(labels.stats_training_set(spark, data_dir), METRICS["container"]))
+
+
+def rank_metrics(values: DataFrame, names: Sequence[str]) -> DataFrame:
+    """How well each metric follows the number of users (correlation of ranks)
+    and tells attacks apart (share of pairs in the right order).
+
+    Equal rows are counted first.  A value's distance from the middle rank is
+    half the difference of the rows below and above it, so that both measures
+    are sums over the counts."""
+    spark = values.sparkSession
+    counts = values.groupBy("metric", "value", "users").agg(F.count("*").alias("n"), F.count_if(F.col("ddos") == 1).alias("hit"), F.count_if(F.col("ddos") == 0).alias("calm"))
+    counts = write_table(counts, work_dir(spark, "metric-counts"))
+    total = counts.groupBy("metric").agg(F.sum("n").alias("n_samples"), F.sum("hit").alias("hits"), F.sum("calm").alias("calms"))
+    by_value = ranks.totals_below(counts.groupBy("metric", "value").agg(*[F.sum(c).alias(c) for c in ("n", "hit", "calm")]), "metric", "value", ["n", "calm"])
+    by_users = ranks.totals_below(counts.groupBy("metric", "users").agg(F.sum("n").alias("n")), "metric", "users", ["n"])
+    off_middle = F.col("n_below") - (F.col("n_samples") - F.col("n")) / 2
+    all_of = F.broadcast(total)  # one row per metric
+    by_value = by_value.join(all_of, "metric").withColumn("v", off_middle)
+    by_users = by_users.join(all_of, "metric").withColumn("u", off_middle)
+    together = counts.select("metric", "value", "users", "n").join(by_value.select("metric", "value", "v"), ["metric", "value"]).join(by_users.select("metric", "users", "u"), ["metric", "users"])
+    spread_v = by_value.groupBy("metric").agg(F.sum(F.col("n") * F.col("v") * F.col("v")).alias("vv"), F.sum(F.col("hit") * (F.col("calm_below") + F.col("calm") / 2)).alias("right"))
+    spread_u = by_users.groupBy("metric").agg(F.sum(F.col("n") * F.col("u") * F.col("u")).alias("uu"))
+    both = together.groupBy("metric").agg(F.sum(F.col("n") * F.col("v") * F.col("u")).alias("vu"))
+    found = total.join(spread_v, "metric").join(spread_u, "metric").join(both, "metric")
+    every = spark.createDataFrame([(name,) for name in names], "metric string").join(found, "metric", "left")
+    return every.select(
+        "metric",
+        F.coalesce("n_samples", F.lit(0)).alias("n_samples"),
+        F.expr("vu / nullif(sqrt(vv) * sqrt(uu), 0)").alias("users_corr"),
+        F.expr("right / nullif(CAST(hits AS DOUBLE) * calms, 0)").alias("attack_auc"),
+    )
+
+
+def metric_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which traffic and container metrics suit an own scaling or flood policy."""
+    return rank_metrics(metric_values(spark, data_dir), [name for names in METRICS.values() for name in names])

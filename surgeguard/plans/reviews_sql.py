@@ -1,7 +1,7 @@
 """Reviews of runs stated as plain SQL (DuckDB dialect) over the landed tables."""
 
 from surgeguard.plans.detect_sql import SAMPLE_GAPS_SQL, SCALING_DECISIONS_SQL, SERVING_CTE, _controller_ctes, _counts_cte
-from surgeguard.plans.labels_sql import ACTIVE_USERS_SQL, ATTACK_EPISODES_SQL, GOOD_LINES_CTES, KILL_MATCHES_SQL, LABEL_METRICS_SQL, TRAINING_SET_SQL
+from surgeguard.plans.labels_sql import ACTIVE_USERS_SQL, ATTACK_EPISODES_SQL, GOOD_LINES_CTES, KILL_MATCHES_SQL, LABEL_METRICS_SQL, STATS_TRAINING_SET_SQL, TRAINING_SET_SQL
 
 LOAD_CAPACITY_SQL = f"""
 WITH m AS ({LABEL_METRICS_SQL})
@@ -105,3 +105,32 @@ SELECT r.run_id,
   coalesce((SELECT CAST(sum(missing) AS BIGINT) FROM gaps WHERE gaps.run_id = r.run_id AND interface_name = 'eth1'
     AND (hostname = r.primary_host OR (r.servers = 2 AND hostname = r.standby_host))), 0) AS n_missing
 FROM runs r"""
+
+METRIC_RANKING_SQL = f"""
+WITH lm AS MATERIALIZED ({LABEL_METRICS_SQL}), st AS MATERIALIZED ({STATS_TRAINING_SET_SQL}),
+net AS (SELECT lm.* FROM lm JOIN runs r ON r.run_id = lm.run_id AND r.primary_host = lm.hostname WHERE interface_name = 'eth1' AND users IS NOT NULL),
+con AS (SELECT st.* FROM st JOIN runs r ON r.run_id = st.run_id AND r.primary_host = st.hostname WHERE users IS NOT NULL),
+v AS (
+  SELECT 'network_in_bytes' AS metric, CAST(network_in_bytes AS DOUBLE) AS value, users, ddos FROM net
+  UNION ALL SELECT 'network_out_bytes', network_out_bytes, users, ddos FROM net
+  UNION ALL SELECT 'inout_ratio', CAST(network_in_bytes AS DOUBLE) / nullif(CAST(network_out_bytes AS DOUBLE), 0), users, ddos FROM net
+  UNION ALL SELECT 'cpu_usage', cpu_usage, users, ddos FROM con
+  UNION ALL SELECT 'memory_usage', memory_usage, users, ddos FROM con
+  UNION ALL SELECT 'rx_bytes', rx_bytes, users, ddos FROM con
+  UNION ALL SELECT 'tx_bytes', tx_bytes, users, ddos FROM con
+),
+k AS (
+  SELECT metric, ddos,
+    rank() OVER (PARTITION BY metric ORDER BY value) + (count(*) OVER (PARTITION BY metric, value) - 1) / 2.0 AS rv,
+    rank() OVER (PARTITION BY metric ORDER BY users) + (count(*) OVER (PARTITION BY metric, users) - 1) / 2.0 AS ru
+  FROM v WHERE value IS NOT NULL AND NOT isnan(value)
+),
+a AS (
+  SELECT metric, count(*) AS n, CASE WHEN min(rv) < max(rv) AND min(ru) < max(ru) THEN corr(rv, ru) END AS c,
+    count(*) FILTER (WHERE ddos = 1) AS hits, coalesce(sum(rv) FILTER (WHERE ddos = 1), 0) AS s
+  FROM k GROUP BY metric
+)
+SELECT m.metric, coalesce(n, 0) AS n_samples, c AS users_corr,
+  CAST(s - hits * (hits + 1) / 2.0 AS DOUBLE) / nullif(CAST(hits AS DOUBLE) * (n - hits), 0) AS attack_auc
+FROM (SELECT unnest(['network_in_bytes', 'network_out_bytes', 'inout_ratio', 'cpu_usage', 'memory_usage', 'rx_bytes', 'tx_bytes']) AS metric) m
+LEFT JOIN a ON a.metric = m.metric"""

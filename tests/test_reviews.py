@@ -10,7 +10,7 @@ from plain_models import _num, rule_table, skewed
 from surgeguard.plans import labels, reviews, reviews_sql
 from surgeguard.sources.tables import read_table
 
-NAMES = ["load_capacity", "attack_recovery", "decision_flapping", "container_load_share", "overload_response", "task_run_check", "training_label_audit"]
+NAMES = ["load_capacity", "attack_recovery", "decision_flapping", "container_load_share", "overload_response", "task_run_check", "training_label_audit", "metric_ranking"]
 
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
@@ -49,3 +49,15 @@ def _next(vote, up):
     """One step of the rule table from a given state: a first window that starts the second server sets it."""
     start = [(True, False, False, False)] if up else []
     return rule_table([*start, vote])[-1]
+
+
+def test_metrics_are_ranked_over_many_ranges(spark):
+    import itertools
+
+    # Samples made up for the test: ties, one constant metric, one without attacks, one without rows.
+    rows = [("a", float(i % 37), i % 5, int(i % 37 > 20)) for i in range(400)] + [("b", 1.0, i % 5, i % 2) for i in range(9)] + [("c", float(i), -i, 0) for i in range(9)]
+    got = {r["metric"]: r[1:] for r in reviews.rank_metrics(spark.createDataFrame(rows, "metric string, value double, users long, ddos int").repartition(7), "abcd").collect()}
+    values = [(v, d) for m, v, _, d in rows if m == "a"]
+    pairs = [(x > y) + (x == y) / 2 for (x, d), (y, e) in itertools.product(values, values) if d > e]
+    assert got["a"][0] == 400 and got["a"][2] == pytest.approx(sum(pairs) / len(pairs)) and abs(got["a"][1]) < 0.2
+    assert got["b"] == (9, None, 0.5) and got["c"] == (9, pytest.approx(-1), None) and got["d"] == (0, None, None)
