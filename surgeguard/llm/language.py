@@ -6,31 +6,36 @@ forward pass; the pieces' probabilities are learnt by expectation-maximisation
 with the matching backward pass.  A text scores the product of its words.
 
 A text that is null or has no letter is ``und`` with score 0.  Capitals count
-as small letters.  Words of over 24 letters are scored in stretches of 24.
+as small letters.  Words may have any length.
 """
 
 from __future__ import annotations
 
+from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import regex
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from surgeguard.llm.bpe import vocabulary_path
-from surgeguard.llm.texts import hash_sample, map_texts, read
+from surgeguard.llm.texts import hash_place, map_texts, read
 
 PIECES = "piece_bpe_32k.model"
-#: About so many texts are learnt from, chosen by a hash of their id ...
+#: About so many texts are learnt from, chosen by a hash of their id, with an
+#: equal share for every language; of rare languages all texts are.
 TRAINING_DOCS = 6000
-#: ... and of each language so many of its most frequent words.
-TRAINING_WORDS = 20_000
-LONGEST_WORD, LONGEST_PIECE = 24, 12
 REMEMBERED = 300_000
+#: Letters handled at once, padding included, unless one word has more.
+LETTERS_AT_ONCE = 125_000
+#: Sums are scaled anew after so many letters, before they could vanish.
+RESCALED = 16
 
-_LETTERS = regex.compile(r"\p{L}{1,%d}" % LONGEST_WORD)
+_WORD = r"\p{L}+"
+_WORDS = regex.compile(_WORD)
 
 
 @lru_cache(maxsize=2)
@@ -40,65 +45,106 @@ def letter_pieces(path: str) -> dict[str, int]:
 
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     pieces = (model.id_to_piece(i) for i in range(model.get_piece_size()))
-    kept = [p for p in pieces if len(p) <= LONGEST_PIECE and p == p.lower() and regex.fullmatch(r"▁?\p{L}*", p)]
+    kept = [p for p in pieces if p == p.lower() and regex.fullmatch(r"▁?\p{L}*", p)]
     return {p: i for i, p in enumerate(dict.fromkeys(kept))}
 
 
-def lattice(words: list[str], pieces: dict[str, int]) -> np.ndarray:
+def longest_piece(pieces: dict[str, int]) -> int:
+    return max(map(len, pieces), default=1)
+
+
+def batches(words: list[str]) -> Iterator[list[str]]:
+    """Words of like length together; ``words`` must be sorted by length."""
+    some: list[str] = []
+    for w in words:
+        if some and (len(some) + 1) * (len(w) + 2) > LETTERS_AT_ONCE:
+            yield some
+            some = []
+        some.append(w)
+    if some:
+        yield some
+
+
+def lattice(words: list[str], pieces: dict[str, int], longest: int) -> np.ndarray:
     """For each word, end and length, the number of the piece that ends there.
 
     -1: no such piece.  A letter outside the vocabulary is piece ``len(pieces)``.
     """
     marked = ["▁" + w for w in words]
     width = max(map(len, marked), default=1)
-    found = np.full((len(words), width + 1, LONGEST_PIECE + 1), -1, np.int32)
-    rows, get, unknown = [], pieces.get, len(pieces)
+    found = np.full((len(words), width + 1, longest + 1), -1, np.int32)
+    rows, get, unknown = array("q"), pieces.get, len(pieces)
     for i, w in enumerate(marked):
         base = i * (width + 1)
         for end in range(1, len(w) + 1):
-            at = (base + end) * (LONGEST_PIECE + 1)
-            for start in range(max(0, end - LONGEST_PIECE), end):
+            at = (base + end) * (longest + 1)
+            for start in range(max(0, end - longest), end):
                 if (p := get(w[start:end])) is not None:
-                    rows += (at + end - start, p)
+                    rows.extend((at + end - start, p))
                 elif start == end - 1:
-                    rows += (at + 1, unknown)
-    flat = np.array(rows, dtype=np.int64).reshape(-1, 2)
+                    rows.extend((at + 1, unknown))
+    flat = np.frombuffer(rows, dtype=np.int64).reshape(-1, 2)
     found.reshape(-1)[flat[:, 0]] = flat[:, 1]
     return found
 
 
-def forward(found: np.ndarray, prob: np.ndarray) -> np.ndarray:
-    """Probability of each word's first i letters, over all segmentations; ``prob`` has a column per language."""
-    n, ends, _ = found.shape
+def forward(found: np.ndarray, prob: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Probability of each word's first i letters, over all segmentations.
+
+    ``prob`` has a column per language.  The probabilities are the first result
+    times the exponential of the second, so that those of long words don't vanish.
+    """
+    n, ends, widest = found.shape
     prob = np.concatenate([prob, np.zeros((1, prob.shape[1]))])  # piece -1
-    sums = np.zeros((ends, n, prob.shape[1]))
+    sums, logs = np.zeros((2, ends, n, prob.shape[1]))
     sums[0] = 1
     for end in range(1, ends):
-        for size in range(1, min(end, LONGEST_PIECE) + 1):
-            sums[end] += sums[end - size] * prob[found[:, end, size]]
-    return sums
+        size = min(end, widest - 1)
+        sums[end] = np.einsum("knl,knl->nl", sums[end - size : end], prob[found[:, end, size:0:-1].T])
+        logs[end] = logs[end - 1]
+        if end % RESCALED == 0:
+            scale = np.where(sums[end] > 0, sums[end], 1)
+            near = slice(max(0, end - widest + 2), end + 1)
+            sums[near] /= scale
+            logs[near] += np.log(scale)
+    return sums, logs
+
+
+def expected_pieces(found: np.ndarray, sizes: np.ndarray, counts: np.ndarray, prob: np.ndarray) -> np.ndarray:
+    """How often each piece is expected in words that occur ``counts`` times."""
+    n, ends, widest = found.shape
+    ahead, logs = (x[:, :, 0] for x in forward(found, prob[:, None]))
+    back, scaled = np.zeros((ends, n)), np.zeros(n)
+    back[sizes, np.arange(n)] = 1
+    share, total = counts / ahead[sizes, np.arange(n)], logs[sizes, np.arange(n)]
+    expected, padded = np.zeros(len(prob) + 1), np.append(prob, 0)
+    for end in range(ends - 1, 0, -1):
+        if end % RESCALED == 0:
+            scale = np.where((back[end] > 0) & (end < sizes), back[end], 1)
+            back[max(0, end - widest + 2) : end + 1] /= scale
+            scaled += np.log(scale)
+        size = min(end, widest - 1)
+        p = found[:, end, size:0:-1].T
+        flow, starts = padded[p] * back[end], slice(end - size, end)
+        back[starts] += flow
+        weight = flow * ahead[starts] * share
+        weight *= np.exp(np.where(p < 0, 0, logs[starts] + scaled - total))
+        expected += np.bincount(np.where(p < 0, len(prob), p).ravel(), weights=weight.ravel(), minlength=len(prob) + 1)
+    return expected[:-1]
 
 
 def learn_pieces(words: list[str], counts: np.ndarray, pieces: dict[str, int], rounds: int = 6) -> np.ndarray:
     """Piece probabilities of one language by expectation-maximisation over word counts."""
-    found, sizes = lattice(words, pieces), np.array([len(w) + 1 for w in words])
-    n, ends, _ = found.shape
-    prob = np.full((len(pieces) + 1, 1), 1e-3)
+    order = sorted(range(len(words)), key=lambda i: len(words[i]))
+    parts, at, longest = [], 0, longest_piece(pieces)
+    for some in batches([words[i] for i in order]):
+        parts.append((lattice(some, pieces, longest), np.array([len(w) + 1 for w in some]), counts[order[at : at + len(some)]]))
+        at += len(some)
+    prob = np.full(len(pieces) + 1, 1e-3)
     for _ in range(rounds):
-        ahead = forward(found, prob)[:, :, 0]
-        back = np.zeros((ends, n))
-        back[sizes, np.arange(n)] = 1
-        expected, padded = np.zeros(len(prob) + 1), np.append(prob[:, 0], 0)
-        share = counts / ahead[sizes, np.arange(n)]
-        for end in range(ends - 1, 0, -1):
-            for size in range(1, min(end, LONGEST_PIECE) + 1):
-                p = found[:, end, size]
-                flow = padded[p] * back[end]
-                back[end - size] += flow
-                expected += np.bincount(np.where(p < 0, len(prob), p), weights=flow * ahead[end - size] * share, minlength=len(prob) + 1)
-        held = expected[:-1] + 0.05
-        prob = (held / held.sum())[:, None]
-    return prob[:, 0]
+        held = sum(expected_pieces(*part, prob) for part in parts) + 0.05
+        prob = held / held.sum()
+    return prob
 
 
 class LanguageModel:
@@ -110,21 +156,22 @@ class LanguageModel:
     def scorer(self):
         """A function from texts to their best languages and those languages' posteriors."""
         pieces, known = letter_pieces(self.path), {}
+        longest = longest_piece(pieces)
         logs = np.zeros((0, len(self.languages)))
 
         def work(texts: list[str]) -> list:
             nonlocal logs
-            split = [_LETTERS.findall(t.lower()) for t in texts]
+            split = [_WORDS.findall(t.lower()) for t in texts]
             if len(known) > REMEMBERED:
                 known.clear()
                 logs = logs[:0]
             fresh = list({w for ws in split for w in ws}.difference(known))
             fresh.sort(key=len)
             made = [logs]
-            for i in range(0, len(fresh), 5000):
-                some = fresh[i : i + 5000]
-                sums = forward(lattice(some, pieces), self.prob)
-                made.append(np.log(sums[[len(w) + 1 for w in some], np.arange(len(some))]))
+            for some in batches(fresh):
+                whole = [len(w) + 1 for w in some], np.arange(len(some))
+                sums, scales = forward(lattice(some, pieces, longest), self.prob)
+                made.append(np.log(sums[whole]) + scales[whole])
             known.update(zip(fresh, range(len(known), len(known) + len(fresh))))
             logs = np.concatenate(made)
             best, score = [], []
@@ -144,21 +191,22 @@ class LanguageModel:
 
 
 def train(labelled: DataFrame, path: str, id_col: str, text_col: str, lang_col: str, most: int = TRAINING_DOCS) -> LanguageModel:
-    """Learn from about ``most`` texts with a language; only word counts reach the driver."""
-    sample = hash_sample(labelled.where(F.col(lang_col).isNotNull()), id_col, most)
-    words = F.explode(F.regexp_extract_all(F.lower(text_col), F.lit(r"\p{L}{1,%d}" % LONGEST_WORD), F.lit(0)))
-    counts = sample.select(F.col(lang_col).alias("lang"), words.alias("word")).groupBy("lang", "word").agg(F.count("*").alias("n"))
-    first = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
-    kept = counts.withColumn("place", F.row_number().over(first)).where(F.col("place") <= TRAINING_WORDS).orderBy("lang", "place").collect()
-    by_lang: dict[str, list] = {}
-    for r in kept:
-        by_lang.setdefault(r["lang"], []).append((r["word"].lower()[:LONGEST_WORD], r["n"]))
-    pieces, languages = letter_pieces(path), sorted(by_lang)
-    if not languages:
+    """Learn from about ``most`` texts with a language; only their word counts reach the driver."""
+    pieces, known = letter_pieces(path), labelled.where(F.col(lang_col).isNotNull())
+    # One row per language, as the model has one column for each.
+    docs = {r[0]: r["count"] for r in known.groupBy(lang_col).count().orderBy(lang_col).collect()}
+    if not docs:
         return LanguageModel(path, ["und"], np.full((len(pieces) + 1, 1), 1e-3), np.ones(1))
-    prob = np.stack([learn_pieces([w for w, _ in by_lang[x]], np.array([n for _, n in by_lang[x]], float), pieces) for x in languages], axis=1)
-    share = np.array([sum(n for _, n in by_lang[x]) for x in languages], float)
-    return LanguageModel(path, languages, prob, share / share.sum())
+    share = F.map_from_arrays(F.array(*map(F.lit, docs)), F.array(*[F.lit(most / len(docs) / n) for n in docs.values()]))
+    sample = known.where(hash_place(id_col) < F.element_at(share, F.col(lang_col)))
+    words = F.explode(F.regexp_extract_all(F.lower(text_col), F.lit(_WORD), F.lit(0)))
+    counts = sample.select(F.col(lang_col).alias("lang"), words.alias("word")).groupBy("lang", "word").agg(F.count("*").alias("n")).toPandas()
+    columns = []
+    for lang in docs:
+        own = counts[counts["lang"] == lang].sort_values("word")
+        columns.append(learn_pieces(own["word"].tolist(), own["n"].to_numpy(float), pieces))
+    frequency = np.array(list(docs.values()), float)
+    return LanguageModel(path, list(docs), np.stack(columns, axis=1), frequency / frequency.sum())
 
 
 def identify(docs: DataFrame, model: LanguageModel, keep: list[str], text_col: str = "text") -> DataFrame:

@@ -18,13 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DoubleType, StructField, StructType
 
-from surgeguard.llm.texts import hash_sample, map_texts, read
+from surgeguard.llm.texts import hash_place, map_texts, read
 from surgeguard.llm.words import joined, mixed, words
 
-#: A model is fitted on about so many labelled documents, chosen by a hash of their id.
-TRAINING_DOCS = 4000
-#: In training, longer documents are cut into chains of so many lines.
-CHAIN = 64
+#: A model is fitted on about so many labelled documents, chosen by a hash of
+#: their id, and on fewer where these have more than about so many lines.
+TRAINING_DOCS, TRAINING_LINES = 4000, 500_000
+#: Lines that one piece of a chain has at least, unless it is the last.
+PIECE = 64
 MEASURES = 13
 
 
@@ -78,41 +79,62 @@ def line_measures(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return rows.astype(np.float32), size, np.bincount(text, minlength=len(texts))
 
 
+def messages(node: np.ndarray, step: np.ndarray, per_chain: np.ndarray) -> np.ndarray:
+    """Log sum over all labels of the lines before each line, for both of its own labels.
+
+    All chains advance at once, line by line.  Long ones are cut into pieces that
+    advance side by side, once for each label of the line before the piece; the
+    sums at their ends then link them, so that nothing is lost at a cut.
+    """
+    longest = int(per_chain.max(initial=0))
+    most = max(PIECE, int(longest**0.5))
+    pieces = -(-per_chain // most)
+    chain = np.repeat(np.arange(len(pieces)), pieces)
+    place = np.arange(len(chain)) - (np.cumsum(pieces) - pieces)[chain]
+    size = np.minimum(per_chain[chain] - place * most, most)
+    begin = np.cumsum(size) - size
+    before = 1 if longest <= most else 2
+    sums = np.full((len(node), before, 2), -np.inf)
+    sums[begin[place == 0], 0] = node[begin[place == 0]]
+    later = begin[place > 0]
+    sums[later] = node[later][:, None] + step[:before]
+    order = np.argsort(-size, kind="stable")
+    active = np.searchsorted(-size[order], -np.arange(min(longest, most)), side="left")  # pieces longer than t
+    for t in range(1, len(active)):
+        at = begin[order[: active[t]]] + t
+        p = sums[at - 1]
+        sums[at] = node[at][:, None] + np.logaddexp(p[:, :, :1] + step[0], p[:, :, 1:] + step[1])
+    if before == 1:
+        return sums[:, 0]
+    entry = np.tile([0.0, -np.inf], (len(size), 1))
+    for k in range(1, int(pieces.max())):
+        at = np.flatnonzero(place == k)
+        end, came = sums[begin[at] - 1], entry[at - 1]
+        entry[at] = np.logaddexp(came[:, :1] + end[:, 0], came[:, 1:] + end[:, 1])
+    came = np.repeat(entry, size, axis=0)
+    return np.logaddexp(came[:, :1] + sums[:, 0], came[:, 1:] + sums[:, 1])
+
+
 def chain_marginals(bad: np.ndarray, good: np.ndarray, step: np.ndarray, per_chain: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Forward-backward over many chains at once, place by place.
+    """Forward-backward over many chains at once.
 
     ``bad`` and ``good`` are the log potentials of the lines, ``step`` the 2 x 2
     log potentials of neighbours.  Returns each line's probability of being
     good, the expected number of each kind of step, and each chain's log sum.
     """
-    order = np.argsort(-per_chain, kind="stable")
-    n, begin = per_chain[order], (np.cumsum(per_chain) - per_chain)[order]
     node = np.stack([bad, good], axis=1).astype(float)
-    ahead, back = np.zeros_like(node), np.zeros_like(node)
-    longest = int(n[0]) if len(n) else 0
-    active = np.searchsorted(-n, -np.arange(longest), side="left")  # chains longer than t
-    for t in range(longest):
-        at = begin[: active[t]] + t
-        if t == 0:
-            ahead[at] = node[at]
-        else:
-            p = ahead[at - 1]
-            ahead[at] = node[at] + np.logaddexp(p[:, :1] + step[0], p[:, 1:] + step[1])
-    for t in range(longest - 2, -1, -1):
-        at = begin[: active[t + 1]] + t
-        q = node[at + 1] + back[at + 1]
-        back[at] = np.logaddexp(q[:, :1] + step[:, 0], q[:, 1:] + step[:, 1])
+    ahead = messages(node, step, per_chain)
+    back = messages(node[::-1], step.T, per_chain[::-1])[::-1]
     total = np.zeros(len(per_chain))
     some = per_chain > 0
     last = (np.cumsum(per_chain) - 1)[some]
     total[some] = np.logaddexp(ahead[last, 0], ahead[last, 1])
     of = np.repeat(total, per_chain)
-    both = ahead + back
     inner = np.ones(len(bad), bool)
     inner[last] = False
     i = np.flatnonzero(inner)
-    pairs = np.exp(ahead[i][:, :, None] + step[None] + (node[i + 1] + back[i + 1])[:, None, :] - of[i][:, None, None]).sum(0) if len(i) else np.zeros((2, 2))
-    return np.exp(both[:, 1] - of), pairs, total
+    pairs = np.exp(ahead[i][:, :, None] + step[None] + back[i + 1][:, None, :] - of[i][:, None, None]).sum(0) if len(i) else np.zeros((2, 2))
+    return np.exp(ahead[:, 1] + back[:, 1] - node[:, 1] - of), pairs, total
 
 
 @dataclass
@@ -165,14 +187,11 @@ def fit(docs: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, rounds: i
     x = np.concatenate([m for m, _ in docs]).astype(np.float32)
     lines = np.array([len(m) for m, _ in docs])
     y = np.repeat(labels, lines).astype(float)
-    chains = np.concatenate([[CHAIN] * (n // CHAIN) + [n % CHAIN] * int(n % CHAIN > 0) for n in lines]).astype(int)
-    joint = np.zeros((2, 2))  # neighbours have their document's label
-    for a in (0, 1):
-        joint[a, a] = (np.repeat(labels == a, [-(-n // CHAIN) for n in lines]) * (chains - 1)).sum()
+    joint = np.diag([(lines - 1)[labels == a].sum() for a in (0, 1)])  # neighbours have their document's label
     theta, adam = np.zeros(width + 4), Adam(width + 4, 0.1)
     for _ in range(rounds):
         step = theta[-4:].reshape(2, 2)
-        p, pairs, _ = chain_marginals(np.zeros(len(x)), x @ theta[:-4].astype(np.float32), step, chains)
+        p, pairs, _ = chain_marginals(np.zeros(len(x)), x @ theta[:-4].astype(np.float32), step, lines)
         slope = np.concatenate([x.T @ (y - p).astype(np.float32), (joint - pairs).ravel()]) / len(x) - 1e-4 * theta
         theta = theta + adam.step(slope)
     model = LineModel(theta[:-4], theta[-4:].reshape(2, 2))
@@ -185,9 +204,13 @@ def fit(docs: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, rounds: i
     return model
 
 
-def train(labelled: DataFrame, id_col: str, text_col: str, label_col: str, most: int = TRAINING_DOCS) -> LineModel:
-    """Fit on about ``most`` labelled documents; only their line measures reach the driver."""
-    sample = hash_sample(labelled.where(F.col(label_col).isin(0, 1)), id_col, most)
+def train(labelled: DataFrame, id_col: str, text_col: str, label_col: str, most: int = TRAINING_DOCS, most_lines: int = TRAINING_LINES) -> LineModel:
+    """Fit on about ``most`` labelled documents, or on fewer with about
+    ``most_lines`` lines; only the measures of their lines reach the driver."""
+    known = labelled.where(F.col(label_col).isin(0, 1))
+    share = most / max(known.count(), most)
+    lines = known.where(hash_place(id_col) < share).agg(F.sum(F.regexp_count(text_col, F.lit("\n")) + 1)).first()[0] or 0
+    sample = known.where(hash_place(id_col) < share * most_lines / max(lines, most_lines))
 
     def make():
         def work(texts: list[str]) -> list:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,15 +34,9 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def hash_sample(rows: DataFrame, id_col: str, most: int) -> DataFrame:
-    """About ``most`` rows, the same ones every time, chosen by a hash of their id.
-
-    All rows if there are no more than that.  It filters; it sorts nothing.
-    """
-    n = rows.select(id_col).count()
-    if n <= most:
-        return rows
-    return rows.where(F.pmod(F.xxhash64(F.col(id_col).cast("string")), F.lit(1 << 30)) < int((1 << 30) * most / n))
+def hash_place(id_col: str) -> Column:
+    """A number from 0 to 1 that follows from a row's id alone."""
+    return F.pmod(F.xxhash64(F.col(id_col).cast("string")), F.lit(1 << 30)) / F.lit(1 << 30)
 
 
 def slices(texts: list[str | None], limit: int = SLICE_CHARS) -> Iterator[tuple[int, int]]:

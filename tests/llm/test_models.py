@@ -5,6 +5,11 @@ from __future__ import annotations
 import os
 import random
 import re
+from itertools import product
+from math import exp, log
+
+import numpy as np
+import pytest
 
 from surgeguard.llm import language, line_quality, page_text, personal_data
 from surgeguard.llm.page_examples import labelled_pages
@@ -36,6 +41,63 @@ def test_language_of_documents_never_learnt_from(spark):
     assert found.where("lang is not null").selectExpr("avg(cast(lang = lang_pred as double))").first()[0] > 0.97
 
 
+def test_chains_of_several_pieces_equal_a_full_enumeration(monkeypatch):
+    monkeypatch.setattr(line_quality, "PIECE", 2)
+    rng, lines = np.random.default_rng(1), np.array([1, 0, 5, 10, 3])
+    node, step = rng.normal(size=(2, lines.sum())), rng.normal(size=(2, 2))
+    good, steps, at = [], np.zeros((2, 2)), 0
+    for n in lines[lines > 0]:
+        weight = {x: exp(sum(node[a][at + k] for k, a in enumerate(x)) + sum(step[a, b] for a, b in zip(x, x[1:]))) for x in product((0, 1), repeat=int(n))}
+        good += [sum(w for x, w in weight.items() if x[k]) / sum(weight.values()) for k in range(n)]
+        for x, w in weight.items():
+            for a, b in zip(x, x[1:]):
+                steps[a, b] += w / sum(weight.values())
+        at += n
+    got, pairs, _ = line_quality.chain_marginals(*node, step, lines)
+    assert got == pytest.approx(np.array(good)) and pairs == pytest.approx(steps)
+
+
+def _log_sum(word, pieces, prob):
+    """Log probability of a word over all its segmentations, letter by letter."""
+    word, sums = "▁" + word, [0.0]
+    for end in range(1, len(word) + 1):
+        known = [(start, pieces.get(word[start:end], len(pieces) if start == end - 1 else None)) for start in range(end)]
+        terms = [sums[start] + log(prob[p]) for start, p in known if p is not None]
+        sums.append(max(terms) + log(sum(exp(t - max(terms)) for t in terms)))
+    return sums[-1]
+
+
+def test_words_of_any_length_count_all_their_segmentations():
+    pieces = language.letter_pieces(language.vocabulary_path(language.PIECES, None))
+    longest, words = language.longest_piece(pieces), ["łķж", "the", "straße", "internationalisation", "rhabarber" * 40]
+    prob = np.random.default_rng(0).random(len(pieces) + 1) * 1e-3
+    found, sizes = language.lattice(words, pieces, longest), np.array([len(w) + 1 for w in words])
+    sums, logs = (x[sizes, np.arange(len(words)), 0] for x in language.forward(found, prob[:, None]))
+    assert np.log(sums) + logs == pytest.approx([_log_sum(w, pieces, prob) for w in words])
+    expected = language.expected_pieces(found, sizes, np.ones(len(words)), prob)
+    for piece in ("the", "▁the", "i", "r", "ar"):  # expectations are slopes of the log probability
+        more, less = prob.copy(), prob.copy()
+        more[pieces[piece]] *= exp(1e-4)
+        less[pieces[piece]] *= exp(-1e-4)
+        slope = sum(_log_sum(w, pieces, more) - _log_sum(w, pieces, less) for w in words) / 2e-4
+        assert expected[pieces[piece]] == pytest.approx(slope, rel=1e-3, abs=1e-6)
+
+
+def test_languages_that_are_rare_and_texts_that_are_odd(spark):
+    # Texts made up for the test.
+    texts = [("en", "the cat and the dog were on the road to the house")] * 300 + [("fi", "kissa ja koira olivat tiellä taloon")]
+    texts += [(None, None), (None, ""), (None, "12 34!"), (None, "TIELLÄ TALOON"), (None, "the road " * 50_000), (None, "the" * 5000)]
+    docs = spark.createDataFrame([(i, x, t) for i, (x, t) in enumerate(texts)], "doc_id long, lang string, text string")
+    path = language.vocabulary_path(language.PIECES, None)
+    model = language.train(docs, path, "doc_id", "text", "lang", most=20)
+    got = {r["doc_id"]: (r["lang_pred"], r["score"]) for r in language.identify(docs, model, ["doc_id"]).collect()}
+    assert [got[i] for i in (301, 302, 303)] == [("und", 0.0)] * 3
+    assert [got[i][0] for i in (0, 300, 304, 305)] == ["en", "fi", "fi", "en"] and all(0 <= p <= 1 for _, p in got.values())
+    assert language.identify(docs.limit(0), model, ["doc_id"]).count() == 0
+    unlearnt = language.train(docs.where("lang IS NULL"), path, "doc_id", "text", "lang")
+    assert {r["lang_pred"] for r in language.identify(docs, unlearnt, ["doc_id"]).collect()} == {"und"}
+
+
 def test_patterns_equal_plain_expressions():
     rng = random.Random(2)
     for _ in range(5000):
@@ -105,11 +167,6 @@ def test_pages_without_rows_or_html(spark):
 
 
 def test_marginals_equal_a_full_enumeration():
-    from itertools import product
-    from math import exp
-
-    import pytest
-
     parent, lean, tie = [-1, 0, 0, 1, 1, 3], [0.3, -1.0, 2.0, 0.5, -0.2, 1.5], [[2.0, 0.7], [0.4, 3.0]]
     weight = {}
     for labels in product((0, 1), repeat=6):
