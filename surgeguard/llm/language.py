@@ -14,6 +14,7 @@ from __future__ import annotations
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import regex
@@ -49,8 +50,17 @@ def letter_pieces(path: str) -> dict[str, int]:
     return {p: i for i, p in enumerate(dict.fromkeys(kept))}
 
 
-def longest_piece(pieces: dict[str, int]) -> int:
-    return max(map(len, pieces), default=1)
+class Beginnings(NamedTuple):
+    """All beginnings of pieces with the piece's number, -1 if it goes on."""
+
+    numbers: dict[str, int]
+    unknown: int
+    longest: int
+
+
+def beginnings(pieces: dict[str, int]) -> Beginnings:
+    numbers = {p[:end]: -1 for p in pieces for end in range(1, len(p))} | pieces
+    return Beginnings(numbers, len(pieces), max(map(len, pieces), default=1))
 
 
 def batches(words: list[str]) -> Iterator[list[str]]:
@@ -65,26 +75,33 @@ def batches(words: list[str]) -> Iterator[list[str]]:
         yield some
 
 
-def lattice(words: list[str], pieces: dict[str, int], longest: int) -> np.ndarray:
+def lattice(words: list[str], known: Beginnings) -> np.ndarray:
     """For each word, end and length, the number of the piece that ends there.
 
-    -1: no such piece.  A letter outside the vocabulary is piece ``len(pieces)``.
+    -1: no such piece.  A letter outside the vocabulary is a piece of its own kind.
     """
     marked = ["▁" + w for w in words]
-    width = max(map(len, marked), default=1)
-    found = np.full((len(words), width + 1, longest + 1), -1, np.int32)
-    rows, get, unknown = array("q"), pieces.get, len(pieces)
+    width, depth = max(map(len, marked), default=1), known.longest + 1
+    found = np.full((len(words), width + 1, depth), -1, np.int32)
+    get, places, numbers = known.numbers.get, array("q"), array("i")
+    add_place, add_number, step = places.append, numbers.append, depth + 1
     for i, w in enumerate(marked):
-        base = i * (width + 1)
-        for end in range(1, len(w) + 1):
-            at = (base + end) * (longest + 1)
-            for start in range(max(0, end - longest), end):
-                if (p := get(w[start:end])) is not None:
-                    rows.extend((at + end - start, p))
-                elif start == end - 1:
-                    rows.extend((at + 1, unknown))
-    flat = np.frombuffer(rows, dtype=np.int64).reshape(-1, 2)
-    found.reshape(-1)[flat[:, 0]] = flat[:, 1]
+        for start in range(len(w)):
+            end, at = start + 1, (i * (width + 1) + start) * depth + step
+            p = get(w[start])
+            if p is None or p < 0:
+                add_place(at)
+                add_number(known.unknown)
+            while p is not None:
+                if p >= 0:
+                    add_place(at)
+                    add_number(p)
+                if end == len(w):
+                    break
+                end += 1
+                at += step
+                p = get(w[start:end])
+    found.reshape(-1)[np.frombuffer(places, np.int64)] = np.frombuffer(numbers, np.int32)
     return found
 
 
@@ -136,9 +153,9 @@ def expected_pieces(found: np.ndarray, sizes: np.ndarray, counts: np.ndarray, pr
 def learn_pieces(words: list[str], counts: np.ndarray, pieces: dict[str, int], rounds: int = 6) -> np.ndarray:
     """Piece probabilities of one language by expectation-maximisation over word counts."""
     order = sorted(range(len(words)), key=lambda i: len(words[i]))
-    parts, at, longest = [], 0, longest_piece(pieces)
+    parts, at, known = [], 0, beginnings(pieces)
     for some in batches([words[i] for i in order]):
-        parts.append((lattice(some, pieces, longest), np.array([len(w) + 1 for w in some]), counts[order[at : at + len(some)]]))
+        parts.append((lattice(some, known), np.array([len(w) + 1 for w in some]), counts[order[at : at + len(some)]]))
         at += len(some)
     prob = np.full(len(pieces) + 1, 1e-3)
     for _ in range(rounds):
@@ -155,8 +172,7 @@ class LanguageModel:
 
     def scorer(self):
         """A function from texts to their best languages and those languages' posteriors."""
-        pieces, known = letter_pieces(self.path), {}
-        longest = longest_piece(pieces)
+        pieces, known = beginnings(letter_pieces(self.path)), {}
         logs = np.zeros((0, len(self.languages)))
 
         def work(texts: list[str]) -> list:
@@ -170,7 +186,7 @@ class LanguageModel:
             made = [logs]
             for some in batches(fresh):
                 whole = [len(w) + 1 for w in some], np.arange(len(some))
-                sums, scales = forward(lattice(some, pieces, longest), self.prob)
+                sums, scales = forward(lattice(some, pieces), self.prob)
                 made.append(np.log(sums[whole]) + scales[whole])
             known.update(zip(fresh, range(len(known), len(known) + len(fresh))))
             logs = np.concatenate(made)

@@ -69,9 +69,9 @@ def _log_sum(word, pieces, prob):
 
 def test_words_of_any_length_count_all_their_segmentations():
     pieces = language.letter_pieces(language.vocabulary_path(language.PIECES, None))
-    longest, words = language.longest_piece(pieces), ["łķж", "the", "straße", "internationalisation", "rhabarber" * 40]
+    words = ["łķж", "the", "straße", "internationalisation", "rhabarber" * 40]
     prob = np.random.default_rng(0).random(len(pieces) + 1) * 1e-3
-    found, sizes = language.lattice(words, pieces, longest), np.array([len(w) + 1 for w in words])
+    found, sizes = language.lattice(words, language.beginnings(pieces)), np.array([len(w) + 1 for w in words])
     sums, logs = (x[sizes, np.arange(len(words)), 0] for x in language.forward(found, prob[:, None]))
     assert np.log(sums) + logs == pytest.approx([_log_sum(w, pieces, prob) for w in words])
     expected = language.expected_pieces(found, sizes, np.ones(len(words)), prob)
