@@ -183,6 +183,38 @@ def test_response_export_files(spark):
             assert ",".join(body[0]) == rep[rid]["header"]
 
 
+def _tree(folder) -> dict[str, bytes]:
+    return {os.path.relpath(p, folder): open(p, "rb").read() for p in glob.glob(f"{folder}/**/*.csv", recursive=True)}
+
+
+def test_answers_files_are_named_without_the_driver(spark, monkeypatch, tmp_path):
+    def no_moves(*_):
+        raise AssertionError("the driver moves files one by one")
+
+    monkeypatch.setattr(files._FS, "move", no_moves)
+    report = export.response_export(spark, data_dir("sf0.001"), directory=str(tmp_path))
+    assert len(os.listdir(tmp_path)) == report.agg(F.sum("n_series")).first()[0] > 0
+
+
+def test_text_files_are_the_same_in_stores_that_tasks_cannot_open(spark, monkeypatch, tmp_path):
+    def write(folder, more):
+        rows = [(f"{k % 3}/a b%{k % 3}.csv", k, f"é,{k}{more}") for k in range(30)]
+        df = spark.createDataFrame(rows, "f string, k int, t string")
+        files.write_text_files(df, str(folder), F.col("f"), F.col("t"), ["k"])
+
+    write(tmp_path / "plain", "new")
+    with monkeypatch.context() as m:
+        m.setattr(files, "_plain_path", lambda *_: None)
+        write(tmp_path / "store", "new")
+        write(tmp_path / "again", "old")
+    want = {f"{g}/a b%{g}.csv": "".join(f"é,{k}new\n" for k in range(g, 30, 3)).encode() for g in range(3)}
+    assert _tree(tmp_path / "plain") == _tree(tmp_path / "store") == want
+    # Files that Hadoop wrote with checksums are replaced and stay readable.
+    write(tmp_path / "again", "new")
+    assert _tree(tmp_path / "again") == want
+    assert {r[0] for r in spark.read.text(f"{tmp_path}/again/*/*.csv").collect()} == {f"é,{k}new" for k in range(30)}
+
+
 def test_label_log_parse_quarantines_bad_lines(spark):
     # Label-log lines made up for the test, dirty on purpose.
     lines = ["100,30,0\r", " 160 , 130 , 1 ", "", "200,230,1,0", "200,230", "x,1,0", "300,5,2", "400,0,0,1"]
