@@ -196,6 +196,22 @@ def test_answers_files_are_named_without_the_driver(spark, monkeypatch, tmp_path
     assert len(os.listdir(tmp_path)) == report.agg(F.sum("n_series")).first()[0] > 0
 
 
+def test_run_files_are_named_without_the_driver(spark, monkeypatch, tmp_path):
+    def no_moves(*_):
+        raise AssertionError("the driver moves files one by one")
+
+    with monkeypatch.context() as m:
+        m.setattr(files._FS, "move", no_moves)
+        export.run_export(spark, data_dir("sf0.001"), directory=str(tmp_path / "plain"))
+    written = _tree(tmp_path / "plain")
+    assert {t.split(b"\n")[0].decode() for t in written.values()} == {",".join(c) for c in (sel.SAMPLE_COLUMNS, sel.STATS_COLUMNS)}
+    # Spark's own CSV writer gives the same lines where tasks cannot open the folder.
+    monkeypatch.setattr(files, "_plain_path", lambda *_: None)
+    export.run_export(spark, data_dir("sf0.001"), directory=str(tmp_path / "store"))
+    by_lines = [{k: sorted(t.split(b"\n")) for k, t in w.items()} for w in (written, _tree(tmp_path / "store"))]
+    assert by_lines[0] == by_lines[1]
+
+
 def test_text_files_are_the_same_in_stores_that_tasks_cannot_open(spark, monkeypatch, tmp_path):
     def write(folder, more):
         rows = [(f"{k % 3}/a b%{k % 3}.csv", k, f"é,{k}{more}") for k in range(30)]
