@@ -140,6 +140,33 @@ def test_csv_export_round_trip(spark):
     assert first["ts"].endswith("Z") and "T" in first["ts"]
 
 
+@pytest.mark.parametrize("write", [export.csv_export])
+def test_many_tasks_write_and_read_one_csv_file(spark, monkeypatch, tmp_path, write):
+    asked = {"hostname": "node-00001", "name": "x", "run_time": T}
+    monkeypatch.setattr(files, "PIECE_BYTES", 40_000)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000b")
+    try:
+        got = write(spark, data_dir("sf0.01"), directory=str(tmp_path / "plain"), **asked)
+        assert got.rdd.getNumPartitions() > 1
+        rows = sorted(map(str, got.collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    monkeypatch.setattr(files, "_plain_path", lambda *_: None)
+    assert rows == sorted(map(str, write(spark, data_dir("sf0.01"), directory=str(tmp_path / "store"), **asked).collect()))
+    plain, store = (sorted(next(iter(_tree(tmp_path / d).values())).split(b"\n")) for d in ("plain", "store"))
+    assert plain == store and len(plain) == len(rows) + 2
+
+
+def test_cells_with_line_breaks_are_read_back_whole(spark, tmp_path):
+    # Cells made up for the test.
+    rows = [("1", 'a "b"\nc', "x"), ("2", "d\re", None), ("3", 'f"', "y,z")]
+    for n in (1, 2, 3):
+        df = spark.createDataFrame(rows[-n:], "id string, c1 string, c2 string")
+        path = files.write_single_csv(df, str(tmp_path), f"breaks{n}", T)
+        assert sorted(map(tuple, files.read_csv_text(spark, path, df.columns).collect())) == rows[-n:]
+
+
 def test_dns_stats_export_selects_by_regex(spark):
     d = tempfile.mkdtemp(dir="/tmp")
     got = export.dns_stats_export(spark, data_dir("odd"), hostname="node-00001", name="dns", directory=d, run_time=T)
