@@ -140,7 +140,7 @@ def test_csv_export_round_trip(spark):
     assert first["ts"].endswith("Z") and "T" in first["ts"]
 
 
-@pytest.mark.parametrize("write", [export.csv_export])
+@pytest.mark.parametrize("write", [export.csv_export, export.dns_stats_export])
 def test_many_tasks_write_and_read_one_csv_file(spark, monkeypatch, tmp_path, write):
     asked = {"hostname": "node-00001", "name": "x", "run_time": T}
     monkeypatch.setattr(files, "PIECE_BYTES", 40_000)
