@@ -167,6 +167,23 @@ def test_cells_with_line_breaks_are_read_back_whole(spark, tmp_path):
         assert sorted(map(tuple, files.read_csv_text(spark, path, df.columns).collect())) == rows[-n:]
 
 
+@pytest.mark.parametrize("piece", [64, 1000])
+def test_many_tasks_read_cells_with_line_breaks(spark, monkeypatch, tmp_path, piece):
+    # Cells made up for the test.
+    cells = ["plain", "a\nb", 'say ""\n\n"x"', "\r\n", '"', "é,\n", None, "\n" + "long " * 30, " c\rd ", "0", "\\", '\\"\n']
+    rows = [(str(k), cells[k % 12], cells[k * 5 % 12]) for k in range(36)]
+    df = spark.createDataFrame(rows, "id string, `c 1` string, c2 string").coalesce(2)
+    path = files.write_single_csv(df, str(tmp_path), "breaks", T)
+    monkeypatch.setattr(files, "PIECE_BYTES", piece)
+    got = files.read_csv_text(spark, path, df.columns)
+    assert got.rdd.getNumPartitions() == -(-os.path.getsize(path) // piece) > 1
+    monkeypatch.setattr(files, "_plain_path", lambda *_: None)
+    by_one_task = files.read_csv_text(spark, path, df.columns)
+    assert got.columns == by_one_task.columns == df.columns
+    for back in (got, by_one_task):
+        assert sorted(map(str, map(tuple, back.collect()))) == sorted(map(str, rows))
+
+
 def test_dns_stats_export_selects_by_regex(spark):
     d = tempfile.mkdtemp(dir="/tmp")
     got = export.dns_stats_export(spark, data_dir("odd"), hostname="node-00001", name="dns", directory=d, run_time=T)
